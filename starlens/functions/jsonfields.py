@@ -33,7 +33,7 @@ def is_array(v: Column) -> Column:
 
 def _field(v: Column, key: str) -> Column:
     escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.variant_get(v, f"$['{escaped}']")
+    return F.try_variant_get(v, f"$['{escaped}']", "variant")
 
 
 def string_field(v: Column, key: str) -> Column:
