@@ -32,6 +32,7 @@ MLP_BLOCK_SIZE = 128
 MLP_SEED = 1234
 MLP_MAX_ITER = 100
 MIN_README_CHARS = 3
+FEATURE_COLUMNS = ["words", "features"]
 
 
 def valid_repos(df: DataFrame, text_col: str = "readme") -> DataFrame:
@@ -65,11 +66,12 @@ class Labeller:
     classifier: PipelineModel
 
     def cluster(self, df: DataFrame) -> DataFrame:
-        return self.clustering.transform(df)
+        """Add ``words``, ``features`` and ``cluster`` (features of an earlier pass are recomputed)."""
+        return self.clustering.transform(df.drop(*FEATURE_COLUMNS))
 
     def label(self, df: DataFrame) -> DataFrame:
         """Add ``label`` (an original cluster id) to every row; no other corpus is needed."""
-        return self.classifier.transform(df)
+        return self.classifier.transform(df.drop(*FEATURE_COLUMNS))
 
     def save(self, path: str) -> None:
         self.clustering.write().overwrite().save(f"{path}/clustering")
