@@ -97,7 +97,11 @@ def fit_labeller(
     """
     feats = featurizer(text_col, num_features).transform(corpus).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        kmeans = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster")
+        # The row solver works on the sparse hashed counts as they are and
+        # copes with a corpus of fewer distinct READMEs than clusters.
+        kmeans = KMeans(
+            k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster", solver="row"
+        )
         kmeans_model = kmeans.fit(feats)
         clustered = kmeans_model.transform(feats)
         indexer = StringIndexer(inputCol="cluster", outputCol="_cluster_index", stringOrderType="alphabetAsc").fit(clustered)
