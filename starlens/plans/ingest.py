@@ -205,3 +205,86 @@ def _extra_fields(object_schema: str | None, known: list[str]) -> list[tuple[str
             dtype = "VARIANT"
         out.append((name, dtype.lower()))
     return out
+
+
+# Reference SQL (DuckDB) over the landed tables, registered as views by name.
+
+_PAGE_ITEMS = """
+pages AS (
+  SELECT DISTINCT ON (response_id) response_id, crawl_id, page_no, user_name, body FROM api_responses
+  WHERE kind = '{kind}' AND status = 200 {extra}
+),
+arrays AS (
+  SELECT *, json_extract(body, '$[*]') AS items FROM pages
+  WHERE (CASE WHEN json_valid(body) THEN json_type(body) END) = 'ARRAY'
+),
+items AS (
+  SELECT response_id, crawl_id, page_no, user_name, unnest(items) AS item,
+         unnest(generate_series(0, len(items) - 1)) AS pos
+  FROM arrays
+)"""
+
+LISTING_REPOS_SQL = f"""
+WITH {_PAGE_ITEMS.format(kind="listing", extra="AND page_no < 5")}
+SELECT response_id, crawl_id, page_no, CAST(pos AS INTEGER) AS pos,
+       json_extract_string(item, '$.url') AS url, json_extract_string(item, '$.owner.login') AS owner
+FROM items
+"""
+
+TRENDING_REPOS_SQL = f"""
+WITH {_PAGE_ITEMS.format(kind="trending", extra="")}
+SELECT response_id, CAST(pos AS INTEGER) AS pos, json_extract_string(item, '$.url') AS url,
+       json_extract_string(item, '$.author') AS owner,
+       CASE WHEN json_type(item, '$.stars') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract(item, '$.stars') AS INTEGER) END AS stars
+FROM items
+"""
+
+STARRED_REPOS_SQL = rf"""
+WITH {_PAGE_ITEMS.format(kind="starred", extra="AND page_no = 0")}
+SELECT response_id, CAST(pos AS INTEGER) AS pos,
+       regexp_replace(json_extract_string(item, '$.url'), 'https://api\.gitforge\.example/repos', 'https://gitforge.example') AS url,
+       user_name AS owner,
+       CASE WHEN json_type(item, '$.stargazers_count') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+            THEN TRY_CAST(trunc(CAST(json_extract(item, '$.stargazers_count') AS DOUBLE)) AS INTEGER) END AS stars
+FROM items WHERE pos < 100
+"""
+
+NEXT_PAGE_LINKS_SQL = """
+SELECT DISTINCT ON (response_id) response_id, crawl_id, page_no, split_part(substr(link_header, 2), '>', 1) AS next_url
+FROM api_responses WHERE kind = 'listing' AND link_header IS NOT NULL
+"""
+
+REPO_URL_FORMS_SQL = r"""
+WITH urls AS (
+  SELECT url FROM corpus_repos WHERE url IS NOT NULL
+  UNION
+  SELECT url FROM catalog_log WHERE url IS NOT NULL
+)
+SELECT url,
+       CASE WHEN contains(url, 'https://api') THEN url
+            ELSE replace(url, 'https://gitforge.example/', 'https://api.gitforge.example/repos/') END || '/readme' AS readme_url,
+       regexp_replace(url, 'https://api\.gitforge\.example/repos', 'https://gitforge.example') AS web_url,
+       regexp_replace(url, '^.*/', '') AS name
+FROM urls
+"""
+
+PUBLISH_DAILY_DUMPS_SQL = """
+WITH arrays AS (
+  SELECT dump_id, json_extract(body, '$[*]') AS items FROM daily_dumps
+  WHERE (CASE WHEN json_valid(body) THEN json_type(body) END) = 'ARRAY'
+),
+items AS (SELECT dump_id, unnest(items) AS item, unnest(generate_series(0, len(items) - 1)) AS pos FROM arrays),
+fields AS (
+  SELECT dump_id, CAST(pos AS INTEGER) AS pos,
+         CASE WHEN json_type(item, '$.url') = 'VARCHAR' THEN json_extract_string(item, '$.url') ELSE '' END AS url,
+         CASE WHEN json_type(item, '$.owner') = 'VARCHAR' THEN json_extract_string(item, '$.owner') ELSE '' END AS owner,
+         CASE WHEN json_type(item, '$.readme') = 'VARCHAR' THEN json_extract_string(item, '$.readme') ELSE '' END AS readme,
+         coalesce(CASE WHEN json_type(item, '$.stars') IN ('UBIGINT', 'BIGINT')
+                       THEN TRY_CAST(json_extract(item, '$.stars') AS INTEGER) END, 0) AS stars
+  FROM items
+)
+SELECT dump_id, pos, 'daily-repos' AS topic, url, owner, readme, stars,
+       to_json({'url': url, 'owner': owner, 'readme': readme, 'stars': stars})::VARCHAR AS value
+FROM fields
+"""

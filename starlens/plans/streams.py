@@ -99,8 +99,9 @@ def stream_archive_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "post-archive")
     posts = stream_table(spark, base_dir, "posts")
     tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     query = (
-        jobs.archive_buckets(posts, tz)
+        jobs.spread_buckets(jobs.archive_buckets(posts, tz), partitions)
         .writeStream.format("parquet")
         .partitionBy(*jobs.ARCHIVE_PARTITIONS)
         .option("path", f"{folder}/archive")
@@ -181,3 +182,42 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     ).select(F.lit("als").alias("model"), "n_scored", "n_diff")
     return labeller_row.unionByName(als_row)
 
+
+
+# Reference SQL (DuckDB) over the landed tables, registered as views by name.
+
+SUBSCRIBE_REPO_TOPICS_SQL = """
+SELECT DISTINCT ON (seq) seq, topic, kafka_partition, ts, value FROM repo_messages
+WHERE regexp_full_match(topic, '.*-repos')
+"""
+
+STREAM_INFER_JSON_SQL = """
+WITH msgs AS (SELECT DISTINCT ON (seq) seq, value FROM repo_messages WHERE topic = 'daily-repos'),
+objects AS (SELECT * FROM msgs WHERE (CASE WHEN json_valid(value) THEN json_type(value) END) = 'OBJECT')
+SELECT seq, list_sort(list_distinct(json_keys(value))) AS keys,
+       CASE WHEN json_type(value, '$.url') = 'VARCHAR' THEN json_extract_string(value, '$.url') END AS url,
+       CASE WHEN json_type(value, '$.owner') = 'VARCHAR' THEN json_extract_string(value, '$.owner') END AS owner,
+       CASE WHEN json_type(value, '$.readme') = 'VARCHAR' THEN json_extract_string(value, '$.readme') END AS readme,
+       CASE WHEN json_type(value, '$.stars') IN ('UBIGINT', 'BIGINT')
+            THEN TRY_CAST(json_extract(value, '$.stars') AS BIGINT) END AS stars
+FROM objects
+"""
+
+STREAM_ARCHIVE_POSTS_SQL = """
+SELECT post_id,
+       strftime(time_bucket(INTERVAL '10 minutes', timezone('UTC', arrived_at)), '%y-%m-%d/%H%M/%S') AS bucket,
+       text
+FROM posts
+"""
+
+STREAM_KEYWORD_RELAY_SQL = r"""
+WITH posts_once AS (SELECT DISTINCT ON (post_id) post_id, text FROM posts),
+tokens AS (
+  SELECT DISTINCT post_id, lower(unnest(regexp_split_to_array(text,
+         '[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+'))) AS token
+  FROM posts_once
+),
+keywords AS (SELECT DISTINCT lower(keyword) AS token, topic FROM tracked_keywords)
+SELECT DISTINCT t.post_id, k.topic, p.text
+FROM tokens t JOIN keywords k ON t.token = k.token JOIN posts_once p ON p.post_id = t.post_id
+"""
