@@ -170,3 +170,44 @@ def index_labels(catalog: DataFrame, label_col: str = "label") -> DataFrame:
     indexer = StringIndexer(inputCol="label_text", outputCol="label_index", stringOrderType="frequencyDesc").fit(as_text)
     counts = as_text.groupBy("label", "label_text").agg(F.count(F.lit(1)).alias("n"))
     return indexer.transform(counts).select("label", "n", F.col("label_index").cast("int").alias("label_index"))
+
+
+def fit_boosted_trees(
+    labelled: DataFrame,
+    label_col: str,
+    max_iter: int = 10,
+    max_categories: int = 4,
+    num_features: int = NUM_FEATURES,
+    text_col: str = "readme",
+    seed: int = 1,
+    parallelism: int = 8,
+) -> PipelineModel:
+    """Gradient-boosted trees on hashed README counts, one binary model per label.
+
+    Labels are indexed first and predictions mapped back to the original
+    labels (``predicted_label``). Features with at most ``max_categories``
+    distinct values are treated as categorical. Boosted trees are binary,
+    so several labels are learnt one-vs-rest, ``parallelism`` binary models
+    at a time.
+    """
+    from pyspark.ml.classification import GBTClassifier, OneVsRest
+    from pyspark.ml.feature import VectorIndexer
+
+    label_text = SQLTransformer(statement=f"SELECT *, CAST({label_col} AS STRING) AS _gbt_label_text FROM __THIS__")
+    indexer = StringIndexer(inputCol="_gbt_label_text", outputCol="_gbt_label", handleInvalid="keep")
+    features = VectorIndexer(
+        inputCol="features", outputCol="_gbt_features", maxCategories=max_categories, handleInvalid="keep"
+    )
+    gbt = GBTClassifier(
+        featuresCol="_gbt_features", labelCol="_gbt_label", maxIter=max_iter,
+        featureSubsetStrategy="auto", seed=seed,
+    )
+    ovr = OneVsRest(
+        classifier=gbt, featuresCol="_gbt_features", labelCol="_gbt_label", predictionCol="_gbt_prediction",
+        parallelism=parallelism,
+    )
+    fitted = Pipeline(stages=[*feature_stages(text_col, num_features), label_text, indexer, features, ovr]).fit(labelled)
+    restore = IndexToString(
+        inputCol="_gbt_prediction", outputCol="predicted_label", labels=fitted.stages[3].labels
+    )
+    return PipelineModel(stages=[*fitted.stages, restore])
