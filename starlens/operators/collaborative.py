@@ -27,17 +27,26 @@ def split_ratings(ratings: DataFrame, weights: tuple[float, float] = (0.8, 0.2),
 
 
 def als_estimator(rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = DEFAULT_SEED,
-                  cold_start: str = "drop") -> ALS:
+                  cold_start: str = "drop", blocks: int = 10) -> ALS:
     return ALS(
         rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
         userCol="user_id", itemCol="item_id", ratingCol="rating",
         coldStartStrategy=cold_start, implicitPrefs=False,
+        numUserBlocks=blocks, numItemBlocks=blocks,
     )
 
 
-def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = DEFAULT_SEED) -> ALSModel:
-    """Explicit-feedback ALS (rank 10, 5 iterations, regularization 0.01 by default)."""
-    return als_estimator(rank, max_iter, reg, seed).fit(train.select("user_id", "item_id", "rating"))
+def fit_als(train: DataFrame, rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = DEFAULT_SEED,
+            blocks: int | None = None) -> ALSModel:
+    """Explicit-feedback ALS (rank 10, 5 iterations, regularization 0.01 by default).
+
+    Users and items are split into ``blocks`` factor blocks each (by default
+    the cluster's default parallelism, at least 10), so every iteration runs
+    as many parallel solves as the cluster has cores.
+    """
+    if blocks is None:
+        blocks = max(10, train.sparkSession.sparkContext.defaultParallelism)
+    return als_estimator(rank, max_iter, reg, seed, blocks=blocks).fit(train.select("user_id", "item_id", "rating"))
 
 
 def score_pairs(model: ALSModel, pairs: DataFrame) -> DataFrame:

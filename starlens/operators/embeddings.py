@@ -32,10 +32,16 @@ def sentences(texts: DataFrame, text_col: str = "readme") -> DataFrame:
 
 def fit_word2vec(sents: DataFrame, size: int = 3, min_count: int = 0, seed: int = 1,
                  num_partitions: int | None = None) -> Word2VecModel:
-    """Skip-gram embeddings of ``size`` dimensions; every word with ``min_count`` or more uses is kept."""
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words", outputCol="vector")
-    if num_partitions:
-        w2v = w2v.setNumPartitions(num_partitions)
+    """Skip-gram embeddings of ``size`` dimensions; every word with ``min_count`` or more uses is kept.
+
+    Training runs on ``num_partitions`` partitions (by default one per input
+    partition, at most the cluster's default parallelism), whose updates
+    MLlib merges after each pass.
+    """
+    if num_partitions is None:
+        num_partitions = max(1, min(sents.rdd.getNumPartitions(), sents.sparkSession.sparkContext.defaultParallelism))
+    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol="words", outputCol="vector",
+                   numPartitions=num_partitions)
     return w2v.fit(sents)
 
 
