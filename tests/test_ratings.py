@@ -30,6 +30,7 @@ def lines_df(spark, values):
 
 
 def test_delimiters_and_trailing_fields(spark):
+    # Made-up rating lines for the test, including malformed ones.
     good = ["7,9,3.5", "7::9::3.5", "7 9 3.5", "7,9,3.5,", "7\t9\t3.5\r"]
     bad = ["7, 9,3.5", "7,9", "x,9,3.5", "", "user_id,item_id,rating", "7,9,3.5,1", "7,99999999999,1"]
     got = parse_ratings(lines_df(spark, good + bad)).collect()

@@ -7,6 +7,7 @@ from starlens.sources.catalog import current_catalog
 from tests.conftest import data_dir
 from tests.oracle import assert_same
 
+# Made-up catalog rows and owner names for the test.
 CATALOG = [
     ("a1", "ann", 10, 0), ("a2", "ann", 99, 1), ("b1", "bob", 50, 0), ("b2", "bob", 40, 0),
     ("b3", "bob", 40, 0), ("c1", "cy", 30, 0), ("c2", "cy", 20, 0), ("c3", "cy", 5, 0),

@@ -24,6 +24,7 @@ def write(folder, name, text):
 
 def test_json_array_files(spark):
     folder = tempfile.mkdtemp(prefix="json-src-")
+    # Made-up repository records for the test.
     records = [{"url": "u1", "owner": "o", "readme": "text", "stars": 3, "language": "Go"}, {"url": "u2", "extra": 1}]
     write(folder, "day1.json", json.dumps(records, indent=2))
     inferred = {r.url: r for r in scan_json_corpus(spark, folder).collect()}
