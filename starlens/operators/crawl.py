@@ -8,6 +8,8 @@ expected JSON shape parses to null and contributes nothing.
 
 Copies are removed after a page is flattened, on the small projected rows
 rather than on whole bodies, so the shuffle carries ids and short strings only.
+Copies are identical rows, so a plain ``distinct`` (a hash aggregate on the
+row) removes them.
 """
 
 from __future__ import annotations
@@ -59,7 +61,7 @@ def listing_repos(responses: DataFrame, pages: int = DEFAULT_PAGES) -> DataFrame
         "response_id", "crawl_id", "page_no", F.col("pos").cast("int").alias("pos"),
         F.col("item.url").alias("url"), F.col("item.owner.login").alias("owner"),
     )
-    return flat.dropDuplicates(["response_id", "pos"])
+    return flat.distinct()
 
 
 def trending_repos(responses: DataFrame) -> DataFrame:
@@ -76,7 +78,7 @@ def trending_repos(responses: DataFrame) -> DataFrame:
         "response_id", F.col("pos").cast("int").alias("pos"), F.col("item.url").alias("url"),
         F.col("item.author").alias("owner"), F.col("item.stars").alias("stars"),
     )
-    return flat.dropDuplicates(["response_id", "pos"])
+    return flat.distinct()
 
 
 def starred_repos(responses: DataFrame, cap: int = STARRED_CAP, hosts: ForgeHosts = DEFAULT_HOSTS) -> DataFrame:
@@ -98,7 +100,7 @@ def starred_repos(responses: DataFrame, cap: int = STARRED_CAP, hosts: ForgeHost
         F.col("item.stargazers_count").try_cast("int").alias("stars"),
         F.col("item.url").alias("api_url"),
     )
-    return flat.dropDuplicates(["response_id", "pos"])
+    return flat.distinct()
 
 
 def next_page_links(responses: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def next_page_links(responses: DataFrame) -> DataFrame:
     rows = responses.where((F.col("kind") == "listing") & F.col("link_header").isNotNull()).select(
         "response_id", "crawl_id", "page_no", first_link_target(F.col("link_header")).alias("next_url")
     )
-    return rows.dropDuplicates(["response_id"])
+    return rows.distinct()
 
 
 def readme_payloads(responses: DataFrame) -> DataFrame:
@@ -129,7 +131,7 @@ def readme_payloads(responses: DataFrame) -> DataFrame:
         F.col("p.size").alias("size"), F.col("p.encoding").alias("encoding"),
         decode_base64_text(F.col("p.content")).alias("plaincontent"),
     )
-    return decoded.dropDuplicates(["response_id"])
+    return decoded.distinct()
 
 
 def latest_readmes(responses: DataFrame) -> DataFrame:
