@@ -228,3 +228,42 @@ def catalog_summary(catalog: DataFrame, by: str = "label") -> DataFrame:
         F.sum(F.col("stars").cast("long")).alias("total_stars"),
         F.max("stars").alias("top_stars"),
     )
+
+
+def suggestion_coverage(users: DataFrame, own: DataFrame, recs: DataFrame) -> DataFrame:
+    """Per requesting user: own rows counted (at most the cap), profile labels and suggestions.
+
+    Users without own rows appear with zeros, which is how users that get no
+    suggestions are found. Columns: user_name, n_own_rows, n_labels, n_suggestions.
+    """
+    own_counts = own.groupBy("user_name").agg(
+        F.count(F.lit(1)).alias("n_own_rows"), F.count_distinct("label").alias("n_labels")
+    )
+    rec_counts = recs.groupBy("user_name").agg(F.count(F.lit(1)).alias("n_suggestions"))
+    joined = users.join(own_counts, "user_name", "left").join(rec_counts, "user_name", "left")
+    return joined.select(
+        "user_name",
+        F.coalesce("n_own_rows", F.lit(0)).cast("long").alias("n_own_rows"),
+        F.coalesce("n_labels", F.lit(0)).cast("long").alias("n_labels"),
+        F.coalesce("n_suggestions", F.lit(0)).cast("long").alias("n_suggestions"),
+    )
+
+
+def label_churn(log: DataFrame) -> DataFrame:
+    """Per url: writes, rewrites that changed the label, and the first and current label.
+
+    Consecutive writes of a url (by seq) are compared with ``lag``; a url's
+    writes form one window partition, whose size is the url's write count.
+    Columns: url, n_writes, n_label_changes, first_label, current_label.
+    """
+    w = Window.partitionBy("url").orderBy("seq")
+    changed = log.select(
+        "url", "seq", "label",
+        (F.lag("label").over(w).isNotNull() & (F.lag("label").over(w) != F.col("label"))).cast("int").alias("changed"),
+    )
+    return changed.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_writes"),
+        F.sum("changed").cast("long").alias("n_label_changes"),
+        F.min_by("label", "seq").alias("first_label"),
+        F.max_by("label", "seq").alias("current_label"),
+    )

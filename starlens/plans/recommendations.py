@@ -85,6 +85,21 @@ def catalog_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return rec.catalog_summary(load_catalog(spark, base_dir), "label")
 
 
+def suggestion_coverage(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    """Per requesting user: own rows, profile labels and suggestions (zeros for users who get none)."""
+    catalog = load_catalog(spark, base_dir)
+    users = load_users(spark, base_dir)
+    own = rec.own_rows(catalog, users)
+    recs = rec.recommend_per_label(catalog, users, k=k)
+    return rec.suggestion_coverage(users, own, recs)
+
+
+def catalog_label_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per url of the catalog write log: writes, label changes between consecutive writes, first and current label."""
+    log = read_table(spark, base_dir, "catalog_log").select("seq", "url", "label")
+    return rec.label_churn(log)
+
+
 # Reference SQL (DuckDB) over the landed tables, registered as views by name.
 
 _CATALOG_CTE = """
@@ -242,3 +257,28 @@ SELECT label, count(*) AS repos, count(DISTINCT lower(trim(owner))) AS owners,
        CAST(sum(stars) AS BIGINT) AS total_stars, max(stars) AS top_stars
 FROM cat GROUP BY label
 """
+
+SUGGESTION_COVERAGE_SQL = f"""
+WITH {_CATALOG_CTE},
+ranked AS (
+  SELECT p.user_name, row_number() OVER (PARTITION BY p.user_name, p.label ORDER BY c.stars DESC, c.url) AS rnk
+  FROM profile p JOIN cat c ON c.label = p.label AND c.owner_key <> p.user_name
+),
+recs AS (SELECT user_name, count(*) AS n FROM ranked WHERE rnk <= 5 GROUP BY user_name),
+own_counts AS (
+  SELECT user_name, count(*) AS n_own_rows, count(DISTINCT label) AS n_labels FROM own WHERE rnk <= 1000 GROUP BY user_name
+)
+SELECT u.user_name, CAST(coalesce(o.n_own_rows, 0) AS BIGINT) AS n_own_rows,
+       CAST(coalesce(o.n_labels, 0) AS BIGINT) AS n_labels, CAST(coalesce(r.n, 0) AS BIGINT) AS n_suggestions
+FROM users u LEFT JOIN own_counts o ON o.user_name = u.user_name LEFT JOIN recs r ON r.user_name = u.user_name
+"""
+
+CATALOG_LABEL_CHURN_SQL = """
+WITH ordered AS (
+  SELECT url, seq, label, lag(label) OVER (PARTITION BY url ORDER BY seq) AS prev FROM catalog_log
+)
+SELECT url, count(*) AS n_writes,
+       CAST(sum(CASE WHEN prev IS NOT NULL AND prev <> label THEN 1 ELSE 0 END) AS BIGINT) AS n_label_changes,
+       arg_min(label, seq) AS first_label, arg_max(label, seq) AS current_label
+FROM ordered GROUP BY url
+"""

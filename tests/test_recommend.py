@@ -100,9 +100,19 @@ def test_plan_has_no_python_or_cartesian_product(spark):
         (plans.owner_matches_tokens, plans.OWNER_MATCHES_TOKENS_SQL),
         (plans.recommend_tokens_mode, plans.RECOMMEND_TOKENS_MODE_SQL),
         (plans.catalog_summary, plans.CATALOG_SUMMARY_SQL),
+        (plans.suggestion_coverage, plans.SUGGESTION_COVERAGE_SQL),
+        (plans.catalog_label_churn, plans.CATALOG_LABEL_CHURN_SQL),
     ],
 )
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_matches_reference_sql(spark, job, sql, folder):
     base = data_dir(folder)
     assert assert_same(job(spark, base), sql, base) > 0
+
+
+def test_label_churn_counts_changes_between_consecutive_writes(spark):
+    log = spark.createDataFrame(
+        [(1, "u", 3), (2, "u", 3), (3, "u", 5), (4, "u", 3), (5, "v", 1)], "seq long, url string, label int"
+    )
+    got = {r.url: tuple(r)[1:] for r in rec.label_churn(log).collect()}
+    assert got == {"u": (4, 2, 3, 3), "v": (1, 0, 1, 1)}
