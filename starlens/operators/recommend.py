@@ -54,15 +54,6 @@ def requesting_users(requests: DataFrame) -> DataFrame:
     )
 
 
-def catalog_owners(catalog: DataFrame) -> DataFrame:
-    """Every distinct normalised owner of the catalog, as a user table."""
-    return (
-        catalog.select(norm_name("owner").alias("user_name"))
-        .where(F.col("user_name") != "")
-        .distinct()
-    )
-
-
 def with_owner_key(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("owner_key", norm_name("owner"))
 

@@ -7,7 +7,6 @@ as JSON Lines, and rating and README files as plain text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 REPO_RECORD = "url string, owner string, readme string, stars int"
 
@@ -38,7 +37,3 @@ def write_json_snapshot(df: DataFrame, path: str) -> None:
 def read_json_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
-
-def with_line_numbers(df: DataFrame) -> DataFrame:
-    """Rows of a text scan with their file name, for callers that need provenance."""
-    return df.withColumn("file", F.input_file_name())
