@@ -159,3 +159,11 @@ def test_compaction_keeps_the_current_catalog(spark):
     after = {r.url: (r.owner, r.label) for r in read_current_catalog(spark, catalog).collect()}
     assert after[before[0][0]] == ("someone", 7) and len(after) == len(before)
     assert compact_catalog(spark, catalog) == upto + 1
+
+
+def test_streams_read_tables_written_as_folders(spark):
+    folder = tempfile.mkdtemp(prefix="landing-")
+    spark.read.parquet(f"{data_dir(BASE)}/repo_messages.parquet").repartition(3).write.parquet(f"{folder}/repo_messages.parquet")
+    got = streams.subscribe_repo_topics(spark, folder)
+    want = streams.subscribe_repo_topics(spark, data_dir(BASE))
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
