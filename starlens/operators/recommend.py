@@ -177,9 +177,11 @@ def recommend_tokens_mode(catalog: DataFrame, users: DataFrame, k: int = DEFAULT
     * keep the top ``k`` rows per (label, owner): a row of owner ``o`` in some
       answer is beaten by fewer than ``k`` other rows of ``o``;
     * number the kept rows of each label (``pos``) in suggestion order;
-    * a user whose matching owners hold ``m`` kept rows of the label needs
-      only positions ``1 .. k + m``; those positions are generated and joined
-      on (label, pos), so no label-wide pairing is formed;
+    * only matched rows ranked before the user's k-th non-matching row
+      matter: the j-th matched position ``p_j`` does when ``p_j - j < k``.
+      With ``j*`` such rows the user needs positions ``1 .. k + j*`` only;
+      those positions are generated and joined on (label, pos), so no
+      label-wide pairing is formed;
     * drop matching owners and keep the first ``k`` positions.
 
     Columns: user_name, label, label_rank, rnk, url, owner, stars.
@@ -197,10 +199,15 @@ def recommend_tokens_mode(catalog: DataFrame, users: DataFrame, k: int = DEFAULT
     kept = kept.withColumn(
         "pos", F.row_number().over(Window.partitionBy("label").orderBy(*by_stars())).cast("int")
     )
-    matched_kept = (
-        kept.join(matches, "owner").groupBy("user_name", "label").agg(F.count(F.lit(1)).alias("m"))
+    matched = kept.join(matches, "owner").select("user_name", "label", "pos")
+    nth = F.row_number().over(Window.partitionBy("user_name", "label").orderBy("pos"))
+    ahead = (
+        matched.withColumn("j", nth)
+        .where(F.col("pos") - F.col("j") < k)
+        .groupBy("user_name", "label")
+        .agg(F.count(F.lit(1)).alias("m"))
     )
-    need = profile.join(matched_kept, ["user_name", "label"], "left").select(
+    need = profile.join(ahead, ["user_name", "label"], "left").select(
         "user_name",
         "label",
         "label_rank",

@@ -116,3 +116,31 @@ def test_label_churn_counts_changes_between_consecutive_writes(spark):
     )
     got = {r.url: tuple(r)[1:] for r in rec.label_churn(log).collect()}
     assert got == {"u": (4, 2, 3, 3), "v": (1, 0, 1, 1)}
+
+
+def test_tokens_mode_equals_brute_force_with_heavy_sharing(spark):
+    import random
+    import re
+
+    rnd = random.Random(11)
+    # Made-up owner names that share tokens heavily.
+    parts = ["ann", "lee", "bo", "cy", "dan", "eve"]
+    owners = [f"{rnd.choice(parts)}-{rnd.choice(parts)}{'' if rnd.random() < 0.5 else str(rnd.randint(1, 3))}" for _ in range(40)]
+    rows = [(f"u{i:04d}", rnd.choice(owners), rnd.randint(0, 30), rnd.randint(0, 2)) for i in range(600)]
+    requests = ["ann", "LEE ", "bo-cy", "zed", "eve3"]
+    cat = spark.createDataFrame(rows, SCHEMA)
+    got = rec.recommend_tokens_mode(cat, rec.token_users(spark.createDataFrame([(u,) for u in requests], "user_name string")))
+    got = sorted((r.user_name, r.label, r.rnk, r.url) for r in got.collect())
+
+    def tokens(x):
+        return set(re.findall(r"[^\W]+", x.lower()))
+
+    expected = []
+    for raw in requests:
+        user = raw.strip().lower()
+        ut = tokens(user)
+        mine = sorted((r for r in rows if tokens(r[1]) & ut), key=lambda r: (-r[2], r[0]))[:1000]
+        for label in sorted({r[3] for r in mine}):
+            others = sorted((r for r in rows if r[3] == label and not tokens(r[1]) & ut), key=lambda r: (-r[2], r[0]))[:5]
+            expected += [(user, label, i + 1, r[0]) for i, r in enumerate(others)]
+    assert got == sorted(expected)
