@@ -79,3 +79,21 @@ def test_self_join_mse_equals_explicit_join(spark):
     slow = cf.rating_mse(joined).first()
     assert fast.n_joined == slow.n == 3 * 3 + 5
     assert fast.mse == pytest.approx(slow.mse, rel=1e-9)
+
+
+def test_full_fit_counts_every_joined_pair(spark):
+    from collections import Counter
+
+    base = data_dir(BASE)
+    row = plans.als_fit_full_mse(spark, base).first()
+    pairs = Counter((r.user_id, r.item_id) for r in plans.ratings(spark, base).collect())
+    assert row.n_joined == sum(c * c for c in pairs.values())
+    assert row.mse >= 0
+
+
+def test_model_roundtrip_reloads_identical_models(spark):
+    from starlens.plans import streams
+
+    rows = {r.model: r for r in streams.model_roundtrip(spark, data_dir(BASE)).collect()}
+    assert set(rows) == {"labeller", "als"}
+    assert all(r.n_scored > 0 and r.n_diff == 0 for r in rows.values())

@@ -147,3 +147,21 @@ def test_daily_dumps(spark, folder):
         assert set(json.loads(g.value)) == {"url", "owner", "readme", "stars"}
     got = ingest.scan_daily_dumps_inferred(spark, data_dir(folder)).collect()
     assert {(g.dump_id, g.pos, g.url, g.owner, g.readme, g.stars) for g in got} == inferred
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_trending_rows_match_brute_force(spark, folder):
+    stops = set(default_stop_words())
+    rows = responses(folder)
+    texts = latest_readme_text(rows)
+    expected = []
+    for r in rows:
+        if r["kind"] == "trending" and r["status"] == 200:
+            for it in json_array(r["body"]) or []:
+                it = it if isinstance(it, dict) else {}
+                text = texts.get(readme_url(it.get("url")))
+                if text is not None:
+                    stars = int32(it.get("stars"))
+                    expected.append((it.get("url"), it.get("author"), ref.clean(text, stops), 0 if stars is None else stars))
+    got = [(g.url, g.owner, g.readme, g.stars) for g in ingest.ingest_daily_trending(spark, data_dir(folder)).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)

@@ -167,3 +167,12 @@ def test_streams_read_tables_written_as_folders(spark):
     got = streams.subscribe_repo_topics(spark, folder)
     want = streams.subscribe_repo_topics(spark, data_dir(BASE))
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_content_recommendations_equal_suggestions_over_the_written_catalog(spark):
+    base = data_dir(BASE)
+    got = sorted(tuple(r) for r in streams.content_recommendations(spark, base).collect())
+    catalog = read_current_catalog(spark, streams.build_streamed_catalog(spark, base, preview_rows=0))
+    users = rec.requesting_users(spark.read.parquet(f"{base}/star_requests.parquet").select("user_name"))
+    want = sorted(tuple(r) for r in rec.suggestion_list(rec.recommend_per_label(catalog, users)).collect())
+    assert got == want
