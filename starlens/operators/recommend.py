@@ -139,6 +139,27 @@ def suggestion_list(recs: DataFrame) -> DataFrame:
     )
 
 
+def rank_within(df: DataFrame, group: str, order_cols: list[Column], rank_col: str, partitions: int) -> DataFrame:
+    """Number the rows of every ``group`` 1..n in ``order_cols`` without one task per group.
+
+    The rows are range-partitioned on (group, order), so a large group spans
+    several partitions in order. Inside a partition the rows are sorted and
+    numbered; a small table of row counts per (partition, group), at most
+    partitions x groups rows, then gives each partition the number of the
+    group's rows in earlier partitions. The order must be total (end with a
+    unique column).
+    """
+    keys = [F.col(group), *order_cols]
+    ranged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
+    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
+    counts = tagged.groupBy("_part", group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = tagged.join(offsets, ["_part", group])
+    position = (F.col("_row") - F.col("_first") + 1 + F.col("_offset")).cast("int")
+    return numbered.withColumn(rank_col, position).drop("_part", "_row", "_first", "_n", "_offset")
+
+
 # Fuzzy owner matching: a user matches every owner sharing a name token.
 
 
@@ -176,7 +197,8 @@ def recommend_tokens_mode(catalog: DataFrame, users: DataFrame, k: int = DEFAULT
 
     * keep the top ``k`` rows per (label, owner): a row of owner ``o`` in some
       answer is beaten by fewer than ``k`` other rows of ``o``;
-    * number the kept rows of each label (``pos``) in suggestion order;
+    * number the kept rows of each label (``pos``) in suggestion order, with
+      :func:`rank_within` so a dominant label is numbered by many tasks;
     * only matched rows ranked before the user's k-th non-matching row
       matter: the j-th matched position ``p_j`` does when ``p_j - j < k``.
       With ``j*`` such rows the user needs positions ``1 .. k + j*`` only;
@@ -196,9 +218,8 @@ def recommend_tokens_mode(catalog: DataFrame, users: DataFrame, k: int = DEFAULT
     profile = label_profile(own.select("user_name", "rank", "label"))
 
     kept = top_n(catalog, ["label", "owner"], by_stars(), k, "_owner_rank").drop("_owner_rank")
-    kept = kept.withColumn(
-        "pos", F.row_number().over(Window.partitionBy("label").orderBy(*by_stars())).cast("int")
-    )
+    partitions = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = rank_within(kept, "label", by_stars(), "pos", partitions)
     matched = kept.join(matches, "owner").select("user_name", "label", "pos")
     nth = F.row_number().over(Window.partitionBy("user_name", "label").orderBy("pos"))
     ahead = (

@@ -144,3 +144,14 @@ def test_tokens_mode_equals_brute_force_with_heavy_sharing(spark):
             others = sorted((r for r in rows if r[3] == label and not tokens(r[1]) & ut), key=lambda r: (-r[2], r[0]))[:5]
             expected += [(user, label, i + 1, r[0]) for i, r in enumerate(others)]
     assert got == sorted(expected)
+
+
+def test_rank_within_equals_row_number(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [(f"u{i:05d}", rnd.choice([0, 0, 0, 0, 1, 2]), rnd.randint(0, 50)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "url string, label int, stars int")
+    got = sorted(tuple(r) for r in rec.rank_within(df, "label", rec.by_stars(), "pos", 7).select("url", "pos").collect())
+    want = sorted(tuple(r) for r in rec.top_n(df, ["label"], rec.by_stars(), 10**9, "pos").select("url", "pos").collect())
+    assert got == want
