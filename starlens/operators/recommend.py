@@ -139,7 +139,8 @@ def suggestion_list(recs: DataFrame) -> DataFrame:
     )
 
 
-def rank_within(df: DataFrame, group: str, order_cols: list[Column], rank_col: str, partitions: int) -> DataFrame:
+def rank_within(df: DataFrame, group: str | list[str], order_cols: list[Column], rank_col: str,
+                partitions: int | None = None) -> DataFrame:
     """Number the rows of every ``group`` 1..n in ``order_cols`` without one task per group.
 
     The rows are range-partitioned on (group, order), so a large group spans
@@ -147,15 +148,26 @@ def rank_within(df: DataFrame, group: str, order_cols: list[Column], rank_col: s
     numbered; a small table of row counts per (partition, group), at most
     partitions x groups rows, then gives each partition the number of the
     group's rows in earlier partitions. The order must be total (end with a
-    unique column).
+    unique column). ``partitions`` defaults to ``spark.sql.shuffle.partitions``.
+    The numbered rows are checkpointed below ``spark.checkpoint.dir``.
     """
-    keys = [F.col(group), *order_cols]
+    groups = [group] if isinstance(group, str) else list(group)
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = [*[F.col(g) for g in groups], *order_cols]
     ranged = df.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
-    tagged = ranged.withColumn("_part", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id())
-    counts = tagged.groupBy("_part", group).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # Partition ids and row ids are read twice below (counts, then the join);
+    # a reliable checkpoint fixes them once, so adaptive re-planning of either
+    # read, or a recomputed partition, cannot renumber rows.
+    tagged = (
+        ranged.withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    counts = tagged.groupBy("_part", *groups).agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    numbered = tagged.join(offsets, ["_part", group])
+    numbered = tagged.join(offsets, ["_part", *groups])
     position = (F.col("_row") - F.col("_first") + 1 + F.col("_offset")).cast("int")
     return numbered.withColumn(rank_col, position).drop("_part", "_row", "_first", "_n", "_offset")
 
@@ -218,12 +230,10 @@ def recommend_tokens_mode(catalog: DataFrame, users: DataFrame, k: int = DEFAULT
     profile = label_profile(own.select("user_name", "rank", "label"))
 
     kept = top_n(catalog, ["label", "owner"], by_stars(), k, "_owner_rank").drop("_owner_rank")
-    partitions = int(catalog.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    kept = rank_within(kept, "label", by_stars(), "pos", partitions)
+    kept = rank_within(kept, "label", by_stars(), "pos")
     matched = kept.join(matches, "owner").select("user_name", "label", "pos")
-    nth = F.row_number().over(Window.partitionBy("user_name", "label").orderBy("pos"))
     ahead = (
-        matched.withColumn("j", nth)
+        rank_within(matched, ["user_name", "label"], [F.col("pos").asc()], "j")
         .where(F.col("pos") - F.col("j") < k)
         .groupBy("user_name", "label")
         .agg(F.count(F.lit(1)).alias("m"))
@@ -271,18 +281,18 @@ def suggestion_coverage(users: DataFrame, own: DataFrame, recs: DataFrame) -> Da
 def label_churn(log: DataFrame) -> DataFrame:
     """Per url: writes, rewrites that changed the label, and the first and current label.
 
-    Consecutive writes of a url (by seq) are compared with ``lag``; a url's
-    writes form one window partition, whose size is the url's write count.
+    Each url's writes are numbered in seq order with :func:`rank_within` and
+    every write is joined to its predecessor on (url, number), so a url
+    written very often is spread over many tasks rather than held by one.
     Columns: url, n_writes, n_label_changes, first_label, current_label.
     """
-    w = Window.partitionBy("url").orderBy("seq")
-    changed = log.select(
-        "url", "seq", "label",
-        (F.lag("label").over(w).isNotNull() & (F.lag("label").over(w) != F.col("label"))).cast("int").alias("changed"),
-    )
-    return changed.groupBy("url").agg(
+    numbered = rank_within(log.select("url", "seq", "label"), "url", [F.col("seq").asc()], "n")
+    previous = numbered.select("url", (F.col("n") + 1).alias("n"), F.col("label").alias("previous_label"))
+    paired = numbered.join(previous, ["url", "n"], "left")
+    changed = (F.col("previous_label").isNotNull() & (F.col("previous_label") != F.col("label"))).cast("long")
+    return paired.groupBy("url").agg(
         F.count(F.lit(1)).alias("n_writes"),
-        F.sum("changed").cast("long").alias("n_label_changes"),
+        F.sum(changed).alias("n_label_changes"),
         F.min_by("label", "seq").alias("first_label"),
         F.max_by("label", "seq").alias("current_label"),
     )
