@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from starlens.functions.names import name_tokens, norm_name
 from starlens.functions.urls import repo_name
+from starlens.session import ensure_lineage_checkpoints
 
 DEFAULT_K = 5
 PROFILE_CAP = 1000
@@ -152,6 +153,7 @@ def rank_within(df: DataFrame, group: str | list[str], order_cols: list[Column],
     The numbered rows are checkpointed below ``spark.checkpoint.dir``.
     """
     groups = [group] if isinstance(group, str) else list(group)
+    ensure_lineage_checkpoints(df.sparkSession)
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [*[F.col(g) for g in groups], *order_cols]

@@ -48,3 +48,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared root for one run of ``job``."""
     return f"{shared_root(spark)}/starlens/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_lineage_checkpoints(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint`` at the shared folder when the context has none yet.
+
+    Spark takes ``spark.checkpoint.dir`` into the context only at start-up; a
+    session configured afterwards gets it here, below a ``lineage`` sub-folder.
+    """
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/lineage")
