@@ -25,7 +25,7 @@ from starlens.functions.jsonfields import (
     string_field,
 )
 from starlens.functions.text import clean_readme
-from starlens.functions.urls import DEFAULT_HOSTS, ForgeHosts, readme_api_url, web_url
+from starlens.functions.urls import DEFAULT_HOSTS, ForgeHosts, first_link_target, readme_api_url, web_url
 from starlens.sources.catalog import latest_per_key
 
 LISTING_PAGE = "array<struct<url:string,owner:struct<login:string>>>"
@@ -108,8 +108,6 @@ def next_page_links(responses: DataFrame) -> DataFrame:
 
     Columns: response_id, crawl_id, page_no, next_url.
     """
-    from starlens.functions.urls import first_link_target
-
     rows = responses.where((F.col("kind") == "listing") & F.col("link_header").isNotNull()).select(
         "response_id", "crawl_id", "page_no", first_link_target(F.col("link_header")).alias("next_url")
     )

@@ -10,12 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.ml.recommendation import ALSModel
+
+from starlens.operators import collaborative as cf
 from starlens.operators import recommend as rec
 from starlens.operators.embeddings import fit_word2vec, nearest_words, sentences
-from starlens.operators.messages import REPO_TOPICS
+from starlens.operators.labelling import Labeller
+from starlens.operators.messages import REPO_TOPICS, valid_records
 from starlens.plans.collaborative import experiment_model, ratings
 from starlens.plans.labelling import load_labeller, valid_messages
-from starlens.operators.messages import valid_records
 from starlens.session import run_folder
 from starlens.sources.tables import read_table
 from starlens.streaming import jobs
@@ -153,11 +156,6 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     Each reloaded copy scores the same rows as the in-memory copy; both
     predictions sit on the same row, so the comparison needs no join.
     """
-    from pyspark.ml.recommendation import ALSModel
-
-    from starlens.operators.labelling import Labeller
-    from starlens.operators import collaborative as cf
-
     folder = run_folder(spark, "roundtrip")
     labeller = load_labeller(spark, base_dir)
     labeller.save(f"{folder}/labeller")
