@@ -5,7 +5,7 @@ import pytest
 
 from starlens.functions.text import default_stop_words
 from starlens.plans import ingest
-from tests import reference_impl as ref
+from tests import brute_force as ref
 from tests.conftest import data_dir
 
 WEB, API = "https://gitforge.example", "https://api.gitforge.example/repos"

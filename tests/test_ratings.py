@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from starlens.operators import collaborative as cf
 from starlens.plans import collaborative as plans
 from starlens.sources.ratings import parse_ratings, parse_ratings_csv, rating_parse_report
-from tests import reference_impl as ref
+from tests import brute_force as ref
 from tests.conftest import data_dir
 
 INT = re.compile(r"[+-]?[0-9]+")

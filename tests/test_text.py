@@ -9,7 +9,7 @@ from starlens.functions.text import (
 )
 from starlens.functions.urls import first_link_target, readme_api_url, repo_name, web_url
 from starlens.plans import ingest
-from tests import reference_impl as ref
+from tests import brute_force as ref
 from tests.conftest import data_dir
 
 CLEAN_CASES = [

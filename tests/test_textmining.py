@@ -21,7 +21,7 @@ def test_idf_example(spark):
 def test_text_mining_matches_brute_force(spark):
     base = data_dir("sf0.001")
     payloads = {r.response_id: r.plaincontent for r in ingest.decode_readme_payloads(spark, base).collect()}
-    from tests.reference_impl import drop_trailing_empty, split_lines
+    from tests.brute_force import drop_trailing_empty, split_lines
 
     lines = [(rid, no, line) for rid, text in payloads.items() if text is not None
              for no, line in enumerate(split_lines(text))]
