@@ -20,9 +20,10 @@ def java_whitespace_split(text):
     return parts
 
 
-def test_features_are_raw_counts_of_whitespace_tokens(spark):
-    rows = plans.featurize_readmes(spark, data_dir(BASE)).collect()
-    corpus = plans.valid_corpus(spark, data_dir(BASE)).collect()
+@pytest.mark.parametrize("folder", [BASE, "odd"])
+def test_features_are_raw_counts_of_whitespace_tokens(spark, folder):
+    rows = plans.featurize_readmes(spark, data_dir(folder)).collect()
+    corpus = plans.valid_corpus(spark, data_dir(folder)).collect()
     assert rows
     assert sorted((r.url, tuple(r.words)) for r in rows) == sorted(
         (r.url, tuple(java_whitespace_split(r.readme))) for r in corpus

@@ -18,8 +18,9 @@ def test_idf_example(spark):
     assert tfidf[(1, "x")] == (2, pytest.approx(2 * math.log(1.5)))
 
 
-def test_text_mining_matches_brute_force(spark):
-    base = data_dir("sf0.001")
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_text_mining_matches_brute_force(spark, folder):
+    base = data_dir(folder)
     payloads = {r.response_id: r.plaincontent for r in ingest.decode_readme_payloads(spark, base).collect()}
     from tests.brute_force import drop_trailing_empty, split_lines
 
