@@ -176,3 +176,26 @@ def test_content_recommendations_equal_suggestions_over_the_written_catalog(spar
     users = rec.requesting_users(spark.read.parquet(f"{base}/star_requests.parquet").select("user_name"))
     want = sorted(tuple(r) for r in rec.suggestion_list(rec.recommend_per_label(catalog, users)).collect())
     assert got == want
+
+
+def test_catalog_with_broker_arrival_order(spark):
+    from starlens.streaming.catalog import KAFKA_ORDER
+    from tests.test_messages import is_valid_record
+
+    base = data_dir("odd")
+    labeller = labelling.load_labeller(spark, base)
+    folder = tempfile.mkdtemp(prefix="arrival-order-")
+    msgs = stream_topics(spark, base, topics=["daily-repos", "user-starred-repos"])
+    query = start_catalog_upsert(classify_stream(msgs, labeller, KAFKA_ORDER), f"{folder}/catalog",
+                                 f"{folder}/checkpoint", preview_rows=0, order=KAFKA_ORDER)
+    run_to_completion(query)
+    got = {r.url: (r.owner, r.stars) for r in read_current_catalog(spark, f"{folder}/catalog", KAFKA_ORDER).collect()}
+    latest = {}
+    for r in messages("odd"):
+        rec_ = is_valid_record(r["value"]) if r["topic"] in ("daily-repos", "user-starred-repos") else None
+        if rec_ is None:
+            continue
+        key = (r["ts"], r["topic"], r["kafka_partition"], r["seq"])
+        if rec_[0] not in latest or key > latest[rec_[0]][0]:
+            latest[rec_[0]] = (key, rec_)
+    assert got == {u: (v[1][1], v[1][3]) for u, v in latest.items()}
