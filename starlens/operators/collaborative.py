@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 TRAIN_SHARE = 0.8
+# Extra candidates fetched per list so that ties at the cut are broken by id,
+# not by the order MLlib's own top-n happened to keep them in.
+TIE_MARGIN = 10
 
 
 def split_ratings(ratings: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
@@ -117,12 +120,13 @@ def self_join_mse(model: ALSModel, ratings: DataFrame) -> DataFrame:
     return totals.select(F.col("n_joined").cast("long").alias("n_joined"), (F.col("sse") / F.col("n_joined")).alias("mse"))
 
 
-def _ranked_lists(lists: DataFrame, owner_col: str, other_col: str) -> DataFrame:
+def _ranked_lists(lists: DataFrame, owner_col: str, other_col: str, n: int) -> DataFrame:
     flat = lists.select(owner_col, F.explode("recommendations").alias("r")).select(
         owner_col, F.col(f"r.{other_col}").alias(other_col), F.col("r.rating").alias("score")
     )
     w = Window.partitionBy(owner_col).orderBy(F.col("score").desc(), F.col(other_col).asc())
-    return flat.select(owner_col, F.row_number().over(w).cast("int").alias("rank"), other_col, "score")
+    ranked = flat.select(owner_col, F.row_number().over(w).cast("int").alias("rank"), other_col, "score")
+    return ranked.where(F.col("rank") <= n)
 
 
 def top_items_per_user(model: ALSModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -130,8 +134,9 @@ def top_items_per_user(model: ALSModel, n: int = 10, users: DataFrame | None = N
 
     Columns: user_id, rank, item_id, score. Items a user already rated are not excluded.
     """
-    lists = model.recommendForAllUsers(n) if users is None else model.recommendForUserSubset(users, n)
-    return _ranked_lists(lists, "user_id", "item_id")
+    m = n + TIE_MARGIN
+    lists = model.recommendForAllUsers(m) if users is None else model.recommendForUserSubset(users, m)
+    return _ranked_lists(lists, "user_id", "item_id", n)
 
 
 def top_users_per_item(model: ALSModel, n: int = 10, items: DataFrame | None = None) -> DataFrame:
@@ -139,8 +144,9 @@ def top_users_per_item(model: ALSModel, n: int = 10, items: DataFrame | None = N
 
     Columns: item_id, rank, user_id, score.
     """
-    lists = model.recommendForAllItems(n) if items is None else model.recommendForItemSubset(items, n)
-    return _ranked_lists(lists, "item_id", "user_id")
+    m = n + TIE_MARGIN
+    lists = model.recommendForAllItems(m) if items is None else model.recommendForItemSubset(items, m)
+    return _ranked_lists(lists, "item_id", "user_id", n)
 
 
 def smallest_ids(ratings: DataFrame, column: str, n: int = 3) -> DataFrame:

@@ -35,9 +35,10 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
     Models, topic sinks, catalogs and lineage checkpoints are written below it,
-    so every executor and a restarted driver can reach them.
+    so every executor and a restarted driver can reach them. A context whose
+    checkpoint folder was set with ``setCheckpointDir`` instead serves as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
