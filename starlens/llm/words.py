@@ -29,12 +29,13 @@ LOWER = np.array([b + 32 if 65 <= b < 91 else b for b in range(256)], dtype=np.u
 
 @dataclass
 class Words:
-    """The words of some texts: `first[i]:first[i + 1]` are those of text i."""
+    """The words of some texts: `first[i]:first[i + 1]` are those of text i, whose bytes begin at `offsets[i]`."""
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    offsets: np.ndarray
 
     @property
     def counts(self) -> np.ndarray:
@@ -60,6 +61,13 @@ class Words:
         """How many words are left in its text from each word on, itself included."""
         return np.repeat(self.first[1:], self.counts) - np.arange(len(self.starts))
 
+    def strings(self, at: np.ndarray) -> pa.Array:
+        """The words at these places of the word list."""
+        sizes = self.ends[at] - self.starts[at]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.data[spread(self.starts[at], sizes)]
+        return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
+
     def joined(self, start: int, stop: int) -> str:
         return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[start:stop], self.ends[start:stop])).decode()
 
@@ -84,6 +92,44 @@ def ngrams(hashes: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def sliding(least: Callable, values: np.ndarray, size: int) -> np.ndarray:
+    """`least` (np.minimum or np.maximum) of each `size` neighbours, by doubling."""
+    done = 1
+    while done < size:
+        step = min(done, size - done)
+        values, done = least(values[:-step], values[step:]), done + step
+    return values
+
+
+def distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each value among the distinct ones, and where each of those comes first."""
+    coded = pa.array(values).dictionary_encode()
+    codes, first = coded.indices.to_numpy(), np.empty(len(coded.dictionary), np.int64)
+    first[codes[::-1]] = np.arange(len(values) - 1, -1, -1)
+    return codes, first
+
+
+def member(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value is in the sorted array `known`, and where."""
+    if not len(known):
+        return np.zeros(len(values), bool), np.zeros(len(values), np.int64)
+    where = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return known[where] == values, where
+
+
+def spread(first: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The numbers `first[i]`, `first[i] + 1`, ... of each run i of `counts[i]`, one run after another."""
+    return np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def covered(starts: np.ndarray, length: int, size: int) -> np.ndarray:
+    """Whether each of `size` places lies in one of the runs of `length` places from `starts` on."""
+    change = np.zeros(size + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + length, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Bytes (eight zeros follow) and offsets of a string column; a null is an empty text."""
     column = pc.fill_null(column, "").cast(pa.large_string())
@@ -106,7 +152,7 @@ def find_words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray, cu
         edge[: len(data)] |= cuts(data)
     starts = np.flatnonzero(inside & (~before | edge[:-1]))
     ends = np.flatnonzero(inside & (~np.concatenate([inside[1:], [False]]) | edge[1:])) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets)
 
 
 def split_words(column: pa.Array, word_bytes: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
