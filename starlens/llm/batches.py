@@ -18,11 +18,11 @@ def without(frame: DataFrame, names: list[str]) -> DataFrame:
     return frame.select(*(F.col(f"`{c}`") for c in frame.columns if c.lower() not in taken))
 
 
-def add_columns(frame: DataFrame, fields: str, compute: Callable[[pa.Array], list[pa.Array]], text: str = "text") -> DataFrame:
+def add_columns(frame: DataFrame, fields: str, compute: Callable[..., list[pa.Array]], text: str = "text", whole: bool = False) -> DataFrame:
     """The frame's columns, then those that `compute` derives from whole texts.
 
     `compute` gets a few megabytes of texts at a time (a longer text alone) and
-    returns one array for each of `fields`. A column of the frame that has the
+    returns one array for each of `fields`; if `whole`, it gets all columns. A column of the frame that has the
     name of a new one is replaced.
     """
     added = T.StructType.fromDDL(fields)
@@ -31,7 +31,7 @@ def add_columns(frame: DataFrame, fields: str, compute: Callable[[pa.Array], lis
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            yield pa.RecordBatch.from_arrays([*part.columns, *compute(part.column(text))], names)
+            yield pa.RecordBatch.from_arrays([*part.columns, *compute(part if whole else part.column(text))], names)
 
     return kept.mapInArrow(run, T.StructType(kept.schema.fields + added.fields))
 

@@ -22,7 +22,7 @@ BUCKETS = 1 << 16
 #: Trusted documents that the target distribution is learnt from, at most.
 TRUSTED_DOCS = 20_000
 #: Documents whose mean log ratio (natural log, for each word or pair) is below this are rejected.
-LEAST_SCORE = -0.5
+LEAST_SCORE = -0.2
 MIN_WORDS = 50
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starlens.llm.decontamination import benchmark_passages
 from starlens.llm.licenses import scan_licenses
 from starlens.llm.quality import assess_quality
+from starlens.llm.repeats import remove_repeats
+from starlens.llm.simhash import group_near_copies
 from starlens.llm.tokenizing import encode_and_decode
 from starlens.sources.tables import read_table
 
@@ -57,3 +59,15 @@ def license_labels(spark: SparkSession, base_dir: str) -> DataFrame:
         names("phrases.label").alias("base_labels"), names("phrases.label", "notices.label").alias("labels"),
         F.coalesce(F.array_max("notices.score"), F.lit(0.0)).alias("score"),
     )
+
+
+def repeat_removal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without passages that occur more than once."""
+    found = remove_repeats(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's fingerprint and the group of near copies it belongs to."""
+    found = group_near_copies(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -68,8 +68,17 @@ class Words:
         data = self.data[spread(self.starts[at], sizes)]
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
-    def joined(self, start: int, stop: int) -> str:
-        return b" ".join(self.data[a:b].tobytes() for a, b in zip(self.starts[start:stop], self.ends[start:stop])).decode()
+    def texts(self, kept: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
+        """Each text's words joined by one space, all or those flagged in `kept`; and where each word begins in the bytes of all."""
+        at = np.arange(len(self.starts)) if kept is None else np.flatnonzero(kept)
+        first = np.searchsorted(at, self.first)
+        sizes = self.ends[at] - self.starts[at] + 1
+        sizes[first[1:][np.diff(first) > 0] - 1] -= 1
+        begin = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.data[spread(self.starts[at], sizes)]
+        spaces = begin[1:] - 1
+        data[spaces[sizes > self.ends[at] - self.starts[at]]] = 0x20
+        return pa.StringArray.from_buffers(len(first) - 1, pa.py_buffer(begin[first].astype(np.int32)), pa.py_buffer(data)), begin
 
 
 def scramble(a: np.ndarray, b: np.ndarray) -> np.ndarray:
