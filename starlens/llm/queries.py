@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from starlens.llm.decontamination import benchmark_passages
 from starlens.llm.licenses import scan_licenses
+from starlens.llm.privacy import PATTERNS, find_personal_data
 from starlens.llm.quality import assess_quality
 from starlens.llm.repeats import remove_repeats
 from starlens.llm.simhash import group_near_copies
+from starlens.llm.templates import drop_template_lines
 from starlens.llm.tokenizing import encode_and_decode
 from starlens.sources.tables import read_table
 
@@ -71,3 +73,20 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's fingerprint and the group of near copies it belongs to."""
     found = group_near_copies(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data, by kind, terms that disclose it included."""
+    found = find_personal_data(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *(count(kind) for kind in PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda x: x.kind != "term")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def template_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's text without lines of templates that recur all over the corpus."""
+    found = drop_template_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_lines", "n_dropped", "text")

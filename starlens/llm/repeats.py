@@ -23,12 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.batches import add_columns, gather, without
-from starlens.llm.words import Words, ngrams, scramble, split_words, spread
+from starlens.llm.keys import PART_BITS, bitmap_parts, text_key
+from starlens.llm.words import Words, distinct, ngrams, scramble, split_words, spread
 from starlens.session import run_folder
 
 WINDOW = 35
 ANCHOR = 8
-#: Size of the bitmap of repeated anchors, a multiple of the 32768 bits that one aggregate holds.
+#: Size of the bitmap of repeated anchors, a multiple of `PART_BITS`.
 BITMAP_BITS = 1 << 28
 
 
@@ -59,11 +60,6 @@ def remove_repeats(docs: DataFrame, bitmap_bits: int = BITMAP_BITS) -> DataFrame
     return without(add_columns(found, "n_words bigint, n_removed bigint, kept_text string", compute, whole=True), ["_key", "_spans"])
 
 
-def text_key():
-    """A 128-bit digest that stands for a text in joins."""
-    return F.unhex(F.md5(F.coalesce("text", F.lit(""))))
-
-
 def list_offsets(lists: pa.ListArray) -> np.ndarray:
     """Offsets of lists among their flattened values, nulls being empty."""
     return np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])
@@ -98,10 +94,8 @@ def repeated_anchors(docs: DataFrame, bits: int) -> np.ndarray:
             yield pa.RecordBatch.from_arrays([pa.array(Paths(split_words(part.column(0))).anchor.view(np.int64))], ["anchor"])
 
     repeated = gather(docs.select("text"), "anchor bigint", anchors).groupBy("anchor").count().where("count > 1")
-    bit = F.pmod("anchor", F.lit(bits)) + 1
-    rows = repeated.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-    bitmap = np.zeros((bits // 32768, 4096), np.uint8)
-    for part, found in rows.toLocalIterator():
+    bitmap = np.zeros((bits // PART_BITS, PART_BITS // 8), np.uint8)
+    for part, found in bitmap_parts(repeated, "anchor", bits).toLocalIterator():
         bitmap[part - 1] = np.frombuffer(found, np.uint8)
     return bitmap.reshape(-1)
 
@@ -117,7 +111,12 @@ def pieces_of(docs: DataFrame, bitmap, bits: int) -> DataFrame:
             at = np.flatnonzero(bitmap.value[bit >> 3] >> (bit & 7) & 1)
             first, n = paths.first[at], paths.n[at]
             text = words.text_of[first]
-            windows = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(n)]).astype(np.int32), pa.array(paths.windows[spread(first, n)].view(np.int64)))
+            # Of copies of a path in this part of the input, the first one brings the windows.
+            new = np.zeros(len(at), bool)
+            new[distinct(paths.content[at])[1]] = True
+            sizes = np.where(new, n, 0)
+            windows = pa.array(paths.windows[spread(first, sizes)].view(np.int64))
+            windows = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), windows, mask=pa.array(~new))
             numbers = (first - words.first[text]).astype(np.int32), n.astype(np.int32), paths.anchor[at].view(np.int64), paths.content[at].view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column("_key").take(pa.array(text)), *map(pa.array, numbers), windows], ["_key", "start", "n", "anchor", "path", "windows"])
 
@@ -128,15 +127,12 @@ def pieces_of(docs: DataFrame, bitmap, bits: int) -> DataFrame:
 
 def repeated_spans(pieces: DataFrame) -> DataFrame:
     """Runs of `n` repeated windows from `start` on, by text."""
-    paths = pieces.groupBy("anchor", "path").agg(F.count("*").alias("copies"), F.first("windows").alias("windows"))
-    branching = paths.groupBy("anchor").agg(F.count("*").alias("paths"), F.sum("copies").alias("all")).where("paths > 1 and all > 1").select("anchor")
-    opened = paths.join(branching, "anchor").select("anchor", "copies", F.explode("windows").alias("window"))
-    repeated = opened.groupBy("anchor", "window").agg(F.sum("copies").alias("copies"), F.min("copies").alias("least")).where("copies > 1 and least = 1")
-    whole = pieces.select("_key", "start", "n", "anchor", "path").join(paths.where("copies > 1").select("anchor", "path"), ["anchor", "path"], "left_semi")
-    single = paths.where("copies = 1").join(branching, "anchor", "left_semi").select("anchor", "path")
-    parts = (
-        pieces.select("_key", "start", "anchor", "path", "windows").join(single, ["anchor", "path"], "left_semi")
-        .select("_key", "start", "anchor", F.posexplode("windows").alias("place", "window"))
-        .join(repeated.select("anchor", "window"), ["anchor", "window"], "left_semi")
-    )
-    return whole.select("_key", "start", "n").unionAll(parts.select("_key", (F.col("start") + F.col("place")).alias("start"), F.lit(1).alias("n")))
+    path = ["anchor", "path"]
+    paths = pieces.groupBy(path).agg(F.count("*").alias("copies"), F.first("windows", ignorenulls=True).alias("windows"))
+    branching = pieces.groupBy("anchor").agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one != other").select("anchor")
+    opened = paths.join(branching, "anchor").select(*path, "copies", F.posexplode("windows").alias("place", "window"))
+    repeated = opened.groupBy("anchor", "window").agg(F.sum("copies").alias("all"), F.min("copies").alias("least")).where("all > 1 and least = 1")
+    parts = opened.where("copies = 1").join(repeated.select("anchor", "window"), ["anchor", "window"], "left_semi")
+    whole = pieces.groupBy(path).agg(F.count("*").alias("copies"), F.first("n").alias("n")).where("copies > 1")
+    runs = whole.select(*path, F.lit(0).alias("place"), "n").unionAll(parts.select(*path, "place", F.lit(1).alias("n")))
+    return pieces.select("_key", "start", *path).join(runs, path).select("_key", (F.col("start") + F.col("place")).alias("start"), "n")
