@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starlens.llm.words import slices
+from starlens.session import run_folder
 
 
 def without(frame: DataFrame, names: list[str]) -> DataFrame:
@@ -18,6 +19,17 @@ def without(frame: DataFrame, names: list[str]) -> DataFrame:
     return frame.select(*(F.col(f"`{c}`") for c in frame.columns if c.lower() not in taken))
 
 
+def keep_columns(docs: DataFrame, names: list[str], operate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What `operate` makes of the documents, with just their own columns.
+
+    `names` are columns that it adds; documents may have columns of these names, which then pass untouched.
+    """
+    taken = {name.lower() for name in names}
+    aside = {c: f"_own_{k}" for k, c in enumerate(docs.columns) if c.lower() in taken}
+    found = operate(docs.withColumnsRenamed(aside))
+    return found.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
+
+
 def add_columns(frame: DataFrame, fields: str, compute: Callable[..., list[pa.Array]], text: str = "text", whole: bool = False) -> DataFrame:
     """The frame's columns, then those that `compute` derives from whole texts.
 
@@ -39,3 +51,10 @@ def add_columns(frame: DataFrame, fields: str, compute: Callable[..., list[pa.Ar
 def gather(frame: DataFrame, fields: str, collect: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], text: str = "text") -> DataFrame:
     """Rows that `collect` makes of each partition, which it reads in slices of a few megabytes of text."""
     return frame.mapInArrow(lambda batches: collect(slices(batches, text)), fields)
+
+
+def stored(frame: DataFrame, job: str) -> DataFrame:
+    """The frame's rows written to a new folder of the shared root, so that later stages don't make them again."""
+    folder = run_folder(frame.sparkSession, job)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import add_columns, without
+from starlens.llm.batches import add_columns, keep_columns, without
 from starlens.llm.words import ALPHANUMERIC, Words, member, ngrams, scramble, sliding, split_words, spread
 from starlens.session import ensure_lineage_checkpoints
 
@@ -56,8 +56,8 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int =
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, columns unchanged, that hold no benchmark passage."""
-    marked = benchmark_passages(docs.withColumn("_row", F.struct(*(F.col(f"`{c}`") for c in docs.columns))).select("_row", "text"), benchmark)
-    return marked.where(F.size("hit_words") == 0).select("_row.*")
+    names = ["n_words", "hit_words", "items"]
+    return keep_columns(docs, names, lambda own: benchmark_passages(own, benchmark).where(F.size("hit_words") == 0))
 
 
 def blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str, str]]]:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import add_columns, gather
+from starlens.llm.batches import add_columns, gather, keep_columns
 from starlens.llm.words import Words, covered, distinct, ngrams, scramble, split_words
 
 BUCKETS = 1 << 16
@@ -54,6 +54,12 @@ def assess_quality(docs: DataFrame, labels: DataFrame, least_score: float = LEAS
     return add_columns(docs, "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, score double, base_failed boolean, kept boolean", compute)
 
 
+def reject_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents, columns unchanged, that `assess_quality` keeps."""
+    names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept"]
+    return keep_columns(docs, names, lambda own: assess_quality(own, labels).where("kept"))
+
+
 def log_ratios(docs: DataFrame, labels: DataFrame, trusted_docs: int) -> np.ndarray:
     """log(trusted share / raw share) of each bucket, both smoothed by one count."""
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()

@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.decontamination import benchmark_passages
+from starlens.llm.extraction import extract_main_text
 from starlens.llm.licenses import scan_licenses
 from starlens.llm.privacy import PATTERNS, find_personal_data
 from starlens.llm.quality import assess_quality
 from starlens.llm.repeats import remove_repeats
+from starlens.llm.scoring import score_texts
 from starlens.llm.simhash import group_near_copies
 from starlens.llm.templates import drop_template_lines
 from starlens.llm.tokenizing import encode_and_decode
@@ -34,10 +36,14 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def vocabulary() -> str:
+    """The tokenizer's JSON, from the folder that TOKENIZER_DIR names."""
+    return Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
+
+
 def token_digests(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each document's token ids and decoded text as digests; TOKENIZER_DIR names the folder of the vocabulary."""
-    tokenizer = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text(encoding="utf-8")
-    tokens = encode_and_decode(read_table(spark, base_dir, "documents").select("doc_id", "text"), tokenizer)
+    """Each document's token ids and decoded text as digests."""
+    tokens = encode_and_decode(read_table(spark, base_dir, "documents").select("doc_id", "text"), vocabulary())
     return tokens.select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -90,3 +96,17 @@ def template_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document's text without lines of templates that recur all over the corpus."""
     found = drop_template_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_lines", "n_dropped", "text")
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = extract_main_text(read_table(spark, base_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely each document is under a model of four fifths of them; `held_out` marks the other fifth."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
+    found = score_texts(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -22,10 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import add_columns, gather, without
+from starlens.llm.batches import add_columns, gather, stored, without
 from starlens.llm.keys import PART_BITS, bitmap_parts, text_key
 from starlens.llm.words import Words, distinct, ngrams, scramble, split_words, spread
-from starlens.session import run_folder
 
 WINDOW = 35
 ANCHOR = 8
@@ -120,9 +119,8 @@ def pieces_of(docs: DataFrame, bitmap, bits: int) -> DataFrame:
             numbers = (first - words.first[text]).astype(np.int32), n.astype(np.int32), paths.anchor[at].view(np.int64), paths.content[at].view(np.int64)
             yield pa.RecordBatch.from_arrays([part.column("_key").take(pa.array(text)), *map(pa.array, numbers), windows], ["_key", "start", "n", "anchor", "path", "windows"])
 
-    folder = run_folder(docs.sparkSession, "repeats")
-    gather(docs.select(text_key().alias("_key"), "text"), "_key binary, start int, n int, anchor bigint, path bigint, windows array<bigint>", find).write.parquet(folder)
-    return docs.sparkSession.read.parquet(folder)
+    fields = "_key binary, start int, n int, anchor bigint, path bigint, windows array<bigint>"
+    return stored(gather(docs.select(text_key().alias("_key"), "text"), fields, find), "repeats")
 
 
 def repeated_spans(pieces: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import add_columns, without
+from starlens.llm.batches import add_columns, keep_columns, without
 from starlens.llm.components import smallest_reachable
 from starlens.llm.words import split_words
 from starlens.session import ensure_lineage_checkpoints
@@ -78,10 +78,15 @@ def group_near_copies(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
 
 def keep_one_of_each(docs: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """The documents, columns unchanged, without near copies: of each group the row with the smallest id and text stays."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    grouped = group_near_copies(docs.select(row.alias("_row"), "doc_id", "text"), most_bits)
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
-    return grouped.groupBy("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")).alias("_none")).agg(F.min_by("_row", order).alias("_row")).select("_row.*")
+
+    def first_rows(own: DataFrame) -> DataFrame:
+        grouped = group_near_copies(own, most_bits)
+        group = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("fingerprint")))
+        order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+        row = F.struct(*(F.col(f"`{c}`") for c in own.columns))
+        return grouped.groupBy(group.alias("_group")).agg(F.min_by(row, order).alias("_row")).select("_row.*")
+
+    return keep_columns(docs, ["fingerprint", "component_id"], first_rows)
 
 
 def links(distinct: DataFrame, most_bits: int) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import without
+from starlens.llm.batches import keep_columns, stored, without
 from starlens.llm.keys import text_key
 
 #: Leading words that tell templates apart.
@@ -36,6 +36,7 @@ def drop_template_lines(docs: DataFrame, surroundings: int = SURROUNDINGS, lines
     lines = docs.where("text is not null").select(text_key().alias("_key"), leaves().alias("leaves")).select(
         "_key", F.explode(F.arrays_zip("leaves", F.concat(F.array(F.lit(0).cast("long")), "leaves").alias("before"), F.slice("leaves", 2, F.greatest(F.size("leaves"), F.lit(1))).alias("after"))).alias("x"),
     ).select("_key", "x.*").where("leaves is not null")
+    lines = stored(lines, "lines")
     counts = lines.groupBy("leaves").agg(F.count("*").alias("n"), F.count_distinct("before").alias("before"), F.count_distinct("after").alias("after"))
     recurring = counts.where((F.least("before", "after") >= surroundings) & (F.least("before", "after") * lines_each >= F.col("n"))).select("leaves")
     dropped = lines.select("_key", "leaves").join(recurring, "leaves", "left_semi").groupBy("_key").agg(F.collect_set("leaves").alias("_dropped"))
@@ -53,6 +54,11 @@ def drop_template_lines(docs: DataFrame, surroundings: int = SURROUNDINGS, lines
     return found.select(*(F.col(f"`{c}`") for c in order), "n_lines", "n_dropped")
 
 
+def clean_template_lines(docs: DataFrame) -> DataFrame:
+    """The documents with lines of recurring templates taken out of `text`, other columns unchanged but for `n_chars`."""
+    return keep_columns(docs, ["n_lines", "n_dropped"], drop_template_lines)
+
+
 def leaves() -> Column:
     return F.transform(F.split("text", "\n"), leaf)
 
