@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.batches import add_columns, gather, without
+from starlens.llm.batches import add_columns, gather, stored, without
 from starlens.llm.html import Node, read_page
 
 #: A text is constant if this share of a host's different pages, and so many at least, have it at one node.
@@ -35,13 +35,13 @@ def extract_main_text(pages: DataFrame, constant_share: float = CONSTANT_SHARE,
     learning. Columns named like the new one are replaced.
     """
     hosted = without(pages, ["text", "_host", "_tree", "_constant"]).withColumn("_host", host()).withColumn("html", F.coalesce("html", F.lit("")))
-    trees = gather(hosted.select("_host", "html"), "_host string, tree string", shapes, "html").groupBy("_host", "tree").count()
-    trees = trees.groupBy("_host").agg(F.max_by("tree", F.struct("count", "tree")).alias("_tree"))
-    seen = gather(hosted.select("_host", "html").join(trees, "_host"), "_host string, page bigint, block bigint", constants, "html").distinct()
-    often = seen.groupBy("_host", "block").count()
-    totals = often.where("block = 0").select("_host", F.col("count").alias("pages"))
-    fixed = often.where("block != 0").where(F.col("count") >= constant_pages).join(totals, "_host").where(F.col("count") >= constant_share * F.col("pages"))
-    learnt = trees.join(fixed.groupBy("_host").agg(F.collect_list("block").alias("_constant")), "_host", "left")
+    found = stored(gather(hosted.select("_host", "html"), "_host string, tree string, page bigint, nodes array<int>, texts array<bigint>", outlines, "html"), "page-outlines")
+    trees = found.groupBy("_host", "tree").count().groupBy("_host").agg(F.max_by("tree", F.struct("count", "tree")).alias("_tree"))
+    different = found.dropDuplicates(["_host", "page"])
+    often = different.join(trees, "_host").mapInArrow(aligned_blocks, "_host string, block bigint").groupBy("_host", "block").count()
+    totals = different.groupBy("_host").agg(F.count("*").alias("pages"))
+    fixed = often.where(F.col("count") >= constant_pages).join(totals, "_host").where(F.col("count") >= constant_share * F.col("pages"))
+    learnt = stored(trees.join(fixed.groupBy("_host").agg(F.collect_list("block").alias("_constant")), "_host", "left"), "page-templates")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         rows = zip(*(batch.column(name).to_pylist() for name in ("html", "_tree", "_constant")))
@@ -57,37 +57,46 @@ def host() -> Column:
 def main_text(html: str, reference: str, constant: frozenset[int]) -> str:
     root, blocks = read_page(html)
     if constant:
-        kept = [(text, rank) for (_, text, rank), number in zip(blocks, block_numbers(root, blocks, reference)) if number not in constant]
-    else:
-        kept = [(text, rank) for _, text, rank in blocks]
-    best = max((rank for _, rank in kept), default=0)
-    return "\n".join(text for text, rank in kept if rank == best and rank >= 0)
+        tree = outline(root)
+        numbers = block_numbers(tree, [node.number for node, _, _ in blocks], [text_number(text) for _, text, _ in blocks], reference)
+        blocks = [block for block, number in zip(blocks, numbers) if number not in constant]
+    best = max((rank for _, _, rank in blocks), default=0)
+    return "\n".join(text for _, text, rank in blocks if rank == best and rank >= 0)
 
 
-def shapes(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def outlines(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each page's tree, with the node and a digest of each text block."""
     for part in slices:
-        trees = [outline(read_page(html)[0]) for html in part.column("html").to_pylist()]
-        yield pa.RecordBatch.from_arrays([part.column("_host"), pa.array(trees, pa.string())], ["_host", "tree"])
-
-
-def constants(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's digest with its block numbers, and with 0 for the page itself."""
-    for part in slices:
-        hosts, pages, numbers = [], [], []
-        for name, html, tree in zip(*(part.column(c).to_pylist() for c in ("_host", "html", "_tree"))):
+        rows = []
+        for html in part.column("html").to_pylist():
             root, blocks = read_page(html)
-            found = {0, *block_numbers(root, blocks, tree)} - {None}
-            page = xxhash.xxh64_intdigest("\n".join(text for _, text, _ in blocks)) - 2**63
-            hosts += [name] * len(found)
-            pages += [page] * len(found)
+            tree = outline(root)
+            texts = [text_number(text) for _, text, _ in blocks]
+            rows.append((tree, text_number(str(texts)), [node.number for node, _, _ in blocks], texts))
+        kinds = pa.string(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())
+        columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
+        yield pa.RecordBatch.from_arrays([part.column("_host"), *columns], ["_host", "tree", "page", "nodes", "texts"])
+
+
+def aligned_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different block numbers of each page, under its host."""
+    for batch in batches:
+        hosts, numbers = [], []
+        for host_name, *page in zip(*(batch.column(c).to_pylist() for c in ("_host", "tree", "nodes", "texts", "_tree"))):
+            found = set(block_numbers(*page)) - {None}
+            hosts += [host_name] * len(found)
             numbers += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(numbers, pa.int64())], ["_host", "page", "block"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(numbers, pa.int64())], ["_host", "block"])
+
+
+def text_number(text: str) -> int:
+    return xxhash.xxh64_intdigest(text) - 2**63
 
 
-def block_numbers(root: Node, blocks: list[tuple[Node, str, int]], reference: str) -> list[int | None]:
+def block_numbers(tree: str, nodes: list[int], texts: list[int], reference: str) -> list[int | None]:
     """A number for each block's text and aligned node; none where the page departs from the template."""
-    places = align(outline(root), reference)
-    return [xxhash.xxh64_intdigest(text, places[node.number]) - 2**63 if node.number in places else None for node, text, _ in blocks]
+    places = align(tree, reference)
+    return [(text + places[node] * 0x9E3779B97F4A7C15) % 2**64 - 2**63 if node in places else None for node, text in zip(nodes, texts)]
 
 
 def outline(root: Node) -> str:

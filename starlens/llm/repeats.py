@@ -126,11 +126,11 @@ def pieces_of(docs: DataFrame, bitmap, bits: int) -> DataFrame:
 def repeated_spans(pieces: DataFrame) -> DataFrame:
     """Runs of `n` repeated windows from `start` on, by text."""
     path = ["anchor", "path"]
-    paths = pieces.groupBy(path).agg(F.count("*").alias("copies"), F.first("windows", ignorenulls=True).alias("windows"))
-    branching = pieces.groupBy("anchor").agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one != other").select("anchor")
-    opened = paths.join(branching, "anchor").select(*path, "copies", F.posexplode("windows").alias("place", "window"))
+    paths = stored(pieces.groupBy(path).agg(F.count("*").alias("copies"), F.first("n").alias("n")), "paths")
+    branching = paths.groupBy("anchor").agg(F.min("path").alias("one"), F.max("path").alias("other")).where("one != other").select("anchor")
+    windows = pieces.where("windows is not null").groupBy(path).agg(F.first("windows").alias("windows"))
+    opened = windows.join(paths.join(branching, "anchor"), path).select(*path, "copies", F.posexplode("windows").alias("place", "window"))
     repeated = opened.groupBy("anchor", "window").agg(F.sum("copies").alias("all"), F.min("copies").alias("least")).where("all > 1 and least = 1")
     parts = opened.where("copies = 1").join(repeated.select("anchor", "window"), ["anchor", "window"], "left_semi")
-    whole = pieces.groupBy(path).agg(F.count("*").alias("copies"), F.first("n").alias("n")).where("copies > 1")
-    runs = whole.select(*path, F.lit(0).alias("place"), "n").unionAll(parts.select(*path, "place", F.lit(1).alias("n")))
+    runs = paths.where("copies > 1").select(*path, F.lit(0).alias("place"), "n").unionAll(parts.select(*path, "place", F.lit(1).alias("n")))
     return pieces.select("_key", "start", *path).join(runs, path).select("_key", (F.col("start") + F.col("place")).alias("start"), "n")
