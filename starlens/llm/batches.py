@@ -30,10 +30,10 @@ def keep_columns(docs: DataFrame, names: list[str], operate: Callable[[DataFrame
     return found.select(*(F.col(f"`{aside.get(c, c)}`").alias(c) for c in docs.columns))
 
 
-def add_columns(frame: DataFrame, fields: str, compute: Callable[..., list[pa.Array]], text: str = "text", whole: bool = False) -> DataFrame:
+def add_columns(frame: DataFrame, fields: str, compute: Callable[..., list[pa.Array]], text: str = "text", whole: bool = False, size: int = 1 << 20) -> DataFrame:
     """The frame's columns, then those that `compute` derives from whole texts.
 
-    `compute` gets a few megabytes of texts at a time (a longer text alone) and
+    `compute` gets texts of about `size` bytes at a time (a longer text alone) and
     returns one array for each of `fields`; if `whole`, it gets all columns. A column of the frame that has the
     name of a new one is replaced.
     """
@@ -42,7 +42,7 @@ def add_columns(frame: DataFrame, fields: str, compute: Callable[..., list[pa.Ar
     names = [*kept.columns, *added.names]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, size):
             yield pa.RecordBatch.from_arrays([*part.columns, *compute(part if whole else part.column(text))], names)
 
     return kept.mapInArrow(run, T.StructType(kept.schema.fields + added.fields))

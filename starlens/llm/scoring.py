@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from starlens.llm.batches import add_columns, gather, stored, without
 from starlens.llm.eliasfano import EliasFano
 from starlens.llm.keys import text_key
-from starlens.llm.words import distinct, member, split_words
+from starlens.llm.words import SLICE_BYTES, distinct, member, split_words
 
 #: Words and word pairs that the trie holds at most, the most frequent ones.
 TRIE_WORDS = 1_000_000
@@ -55,7 +55,7 @@ def score_texts(docs: DataFrame, training: DataFrame, trie_words: int = TRIE_WOR
     trie = session.sparkContext.broadcast(Trie(vocabulary.word, vocabulary.n, kept["pair"].to_numpy(), kept["n"].to_numpy(), norm))
 
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    marked = add_columns(without(docs, [*names, "_key"]).withColumn("_key", text_key()), "n_tokens bigint, n_known bigint, base_score double, score double, _rare array<bigint>", lambda texts: trie.value.score(tokens(texts)))
+    marked = add_columns(without(docs, [*names, "_key"]).withColumn("_key", text_key()), "n_tokens bigint, n_known bigint, base_score double, score double, _rare array<bigint>", lambda texts: trie.value.score(tokens(texts)), size=SLICE_BYTES)
     marked = stored(marked.drop("text"), "scores")
     rare = marked.select("_key", "_rare").dropDuplicates(["_key"]).select("_key", F.explode("_rare").alias("word")).join(counts, "word", "left")
     rare = rare.groupBy("_key").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("_sum"), F.count("n").alias("_known"))

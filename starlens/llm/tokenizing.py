@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starlens.llm.batches import add_columns, gather
-from starlens.llm.words import Words, distinct, member, split_words, spread
+from starlens.llm.words import SLICE_BYTES, Words, distinct, member, split_words, spread
 from starlens.session import ensure_lineage_checkpoints
 
 #: Words that the table holds at most.
@@ -45,7 +45,7 @@ def encode_and_decode(docs: DataFrame, tokenizer: str, table_words: int = TABLE_
         ids = table.value.encode(split_words(texts), source.value)
         return [ids, pc.binary_join(pa.ListArray.from_arrays(ids.offsets, pieces.value.take(ids.values)), " ")]
 
-    return add_columns(docs, "token_ids array<int>, decoded string", compute)
+    return add_columns(docs, "token_ids array<int>, decoded string", compute, size=SLICE_BYTES)
 
 
 def encoded_words(docs: DataFrame, tokenizer: str, most: int) -> pa.Table:
