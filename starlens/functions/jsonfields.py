@@ -10,25 +10,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
+RECORD = "url variant, owner variant, readme variant, stars variant"
 
 
-def parse_variant(text: Column) -> Column:
-    """JSON text to VARIANT; null when the text is not valid JSON."""
-    return F.try_parse_json(text)
+def parse_record(text: Column) -> Column:
+    """A JSON object's url, owner, readme and stars as VARIANT fields; null when the text isn't just one object.
 
-
-def json_type(v: Column) -> Column:
-    """Type name of a VARIANT value (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``BIGINT``...)."""
-    return F.schema_of_variant(v)
+    Of a repeated key the last value counts. Texts of any length are read.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.when(alone & F.regexp_like(text, F.lit(r"^\s*\{")), F.from_json(text, RECORD))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("OBJECT<"), F.lit(False))
+def parse_records(text: Column) -> Column:
+    """The elements of a JSON array as records like those of `parse_record`; null when the text isn't an array."""
+    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, f"array<struct<{RECORD}>>"))
 
 
-def is_array(v: Column) -> Column:
-    return F.coalesce(json_type(v).startswith("ARRAY<"), F.lit(False))
+def json_type(v: Column) -> Column:
+    """Type name of a VARIANT value (``OBJECT<...>``, ``ARRAY<...>``, ``STRING``, ``BIGINT``...)."""
+    return F.schema_of_variant(v)
 
 
 def _field(v: Column, key: str) -> Column:
@@ -38,7 +39,10 @@ def _field(v: Column, key: str) -> Column:
 
 def string_field(v: Column, key: str) -> Column:
     """Value of ``key`` when it is a JSON string, else null (exact, case-sensitive key)."""
-    f = _field(v, key)
+    return as_string(_field(v, key))
+
+
+def as_string(f: Column) -> Column:
     return F.when(json_type(f) == "STRING", F.variant_get(f, "$", "string"))
 
 
@@ -48,19 +52,25 @@ def int32_field(v: Column, key: str) -> Column:
     Quoted numbers, fractions (even ``5.0``), exponents and larger integers are
     rejected.
     """
-    f = _field(v, key)
+    return as_int32(_field(v, key))
+
+
+def as_int32(f: Column) -> Column:
     return F.when(json_type(f) == "BIGINT", F.try_variant_get(f, "$", "int"))
 
 
 def int64_field(v: Column, key: str) -> Column:
     """Value of ``key`` when it is a JSON integer within 64 bits, else null."""
-    f = _field(v, key)
+    return as_int64(_field(v, key))
+
+
+def as_int64(f: Column) -> Column:
     return F.when(json_type(f) == "BIGINT", F.variant_get(f, "$", "bigint"))
 
 
-def array_elements(v: Column) -> Column:
-    """Elements of a JSON array as ``array<variant>``; null when ``v`` is not an array."""
-    return F.when(is_array(v), F.variant_get(v, "$", "array<variant>"))
+def array_elements(text: Column) -> Column:
+    """Elements of a JSON array as ``array<variant>``; null when the text isn't an array."""
+    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<variant>"))
 
 
 def object_keys(text: Column) -> Column:

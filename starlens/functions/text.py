@@ -52,8 +52,7 @@ def clean_readme(text: Column | str, stop_words: list[str] | tuple[str, ...] | N
     for _ in range(SINGLE_LETTER_PASSES):
         s = F.regexp_replace(s, r" +[A-Za-z] +", " ")
     words = F.split(F.lower(s), " +")
-    stop_array = F.array(*[F.lit(w) for w in stops]) if stops else F.array().cast("array<string>")
-    kept = F.filter(words, lambda w: (w != "") & ~F.array_contains(stop_array, w))
+    kept = F.filter(words, lambda w: ~w.isin("", *stops))
     return F.array_join(kept, " ")
 
 
@@ -87,8 +86,8 @@ def tokenize_without_common(line: Column | str, common: list[str] | None = None)
 
     Inner empty strings (double spaces) stay; punctuation stays attached.
     """
-    drop = F.array(*[F.lit(w) for w in (COMMON_WORDS if common is None else common)])
-    return F.filter(split_single_spaces(F.lower(_col(line))), lambda w: ~F.array_contains(drop, w))
+    drop = list(COMMON_WORDS if common is None else common)
+    return F.filter(split_single_spaces(F.lower(_col(line))), lambda w: ~w.isin(drop))
 
 
 def whitespace_tokens(text: Column | str) -> Column:

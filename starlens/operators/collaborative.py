@@ -7,13 +7,15 @@ recommendation routines, re-ranked here for a deterministic order.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SEED = 42
 TRAIN_SHARE = 0.8
-# Extra candidates fetched per list so that ties at the cut are broken by id,
+# Extra candidates fetched per list at first so that ties at the cut are broken by id,
 # not by the order MLlib's own top-n happened to keep them in.
 TIE_MARGIN = 10
 
@@ -21,12 +23,14 @@ TIE_MARGIN = 10
 def split_ratings(ratings: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
     """Assign every row to 'train' or 'test' independently, with probability ``weights``.
 
-    One seeded uniform draw per row in a single projection: each row lands on
-    exactly one side, and the same seed over the same input (same partitions)
-    gives the same split, also when a lost partition is recomputed.
+    A hash of the seed, the row's values and its number among identical rows
+    decides, so a split depends on nothing else: not on files, partitions or cores.
     """
     share = weights[0] / (weights[0] + weights[1])
-    return ratings.withColumn("side", F.when(F.rand(seed) < share, F.lit("train")).otherwise(F.lit("test")))
+    counted = ratings.groupBy(*ratings.columns).agg(F.count("*").alias("_copies"))
+    rows = counted.select(*ratings.columns, F.explode(F.sequence(F.lit(1).cast("long"), "_copies")).alias("_copy"))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *ratings.columns, "_copy"), F.lit(1 << 30)) / (1 << 30)
+    return rows.withColumn("side", F.when(draw < share, F.lit("train")).otherwise(F.lit("test"))).drop("_copy")
 
 
 def als_estimator(rank: int = 10, max_iter: int = 5, reg: float = 0.01, seed: int = DEFAULT_SEED,
@@ -120,6 +124,16 @@ def self_join_mse(model: ALSModel, ratings: DataFrame) -> DataFrame:
     return totals.select(F.col("n_joined").cast("long").alias("n_joined"), (F.col("sse") / F.col("n_joined")).alias("mse"))
 
 
+def _whole_ties(fetch: Callable[[int], DataFrame], n: int) -> DataFrame:
+    """Lists long enough that none ends within a tie with its ``n``-th score."""
+    m = n + TIE_MARGIN
+    while True:
+        lists, scores = fetch(m), F.col("recommendations.rating")
+        if lists.where((F.size(scores) == m) & (F.get(scores, n - 1) == F.get(scores, m - 1))).isEmpty():
+            return lists
+        m *= 2
+
+
 def _ranked_lists(lists: DataFrame, owner_col: str, other_col: str, n: int) -> DataFrame:
     flat = lists.select(owner_col, F.explode("recommendations").alias("r")).select(
         owner_col, F.col(f"r.{other_col}").alias(other_col), F.col("r.rating").alias("score")
@@ -134,8 +148,7 @@ def top_items_per_user(model: ALSModel, n: int = 10, users: DataFrame | None = N
 
     Columns: user_id, rank, item_id, score. Items a user already rated are not excluded.
     """
-    m = n + TIE_MARGIN
-    lists = model.recommendForAllUsers(m) if users is None else model.recommendForUserSubset(users, m)
+    lists = _whole_ties(lambda m: model.recommendForAllUsers(m) if users is None else model.recommendForUserSubset(users, m), n)
     return _ranked_lists(lists, "user_id", "item_id", n)
 
 
@@ -144,8 +157,7 @@ def top_users_per_item(model: ALSModel, n: int = 10, items: DataFrame | None = N
 
     Columns: item_id, rank, user_id, score.
     """
-    m = n + TIE_MARGIN
-    lists = model.recommendForAllItems(m) if items is None else model.recommendForItemSubset(items, m)
+    lists = _whole_ties(lambda m: model.recommendForAllItems(m) if items is None else model.recommendForItemSubset(items, m), n)
     return _ranked_lists(lists, "item_id", "user_id", n)
 
 

@@ -18,12 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.codec import decode_base64_text
-from starlens.functions.jsonfields import (
-    array_elements,
-    int32_field,
-    parse_variant,
-    string_field,
-)
+from starlens.functions.jsonfields import as_int32, as_string, parse_records
 from starlens.functions.text import clean_readme
 from starlens.functions.urls import DEFAULT_HOSTS, ForgeHosts, first_link_target, readme_api_url, web_url
 from starlens.sources.catalog import latest_per_key
@@ -46,6 +41,11 @@ def ok_responses(responses: DataFrame, kind: str) -> DataFrame:
     return responses.where((F.col("kind") == kind) & (F.col("status") == 200))
 
 
+def page_items(schema) -> F.Column:
+    """Elements of a page's body; null when it isn't a JSON array (an object is no page of one element)."""
+    return F.when(F.json_array_length("body").isNotNull(), F.from_json("body", schema))
+
+
 def listing_repos(responses: DataFrame, pages: int = DEFAULT_PAGES) -> DataFrame:
     """Flatten the successful listing pages among the first ``pages`` attempts of every crawl.
 
@@ -55,7 +55,7 @@ def listing_repos(responses: DataFrame, pages: int = DEFAULT_PAGES) -> DataFrame
     pages_df = ok_responses(responses, "listing").where(F.col("page_no") < pages)
     items = pages_df.select(
         "response_id", "crawl_id", "page_no",
-        F.posexplode(F.from_json("body", LISTING_PAGE)).alias("pos", "item"),
+        F.posexplode(page_items(LISTING_PAGE)).alias("pos", "item"),
     )
     flat = items.select(
         "response_id", "crawl_id", "page_no", F.col("pos").cast("int").alias("pos"),
@@ -72,7 +72,7 @@ def trending_repos(responses: DataFrame) -> DataFrame:
     Columns: response_id, pos, url, owner, stars.
     """
     items = ok_responses(responses, "trending").select(
-        "response_id", F.posexplode(F.from_json("body", TRENDING_PAGE)).alias("pos", "item")
+        "response_id", F.posexplode(page_items(TRENDING_PAGE)).alias("pos", "item")
     )
     flat = items.select(
         "response_id", F.col("pos").cast("int").alias("pos"), F.col("item.url").alias("url"),
@@ -90,7 +90,7 @@ def starred_repos(responses: DataFrame, cap: int = STARRED_CAP, hosts: ForgeHost
     """
     pages_df = ok_responses(responses, "starred").where(F.col("page_no") == 0)
     items = pages_df.select(
-        "response_id", "user_name", F.posexplode(F.from_json("body", STARRED_PAGE)).alias("pos", "item")
+        "response_id", "user_name", F.posexplode(page_items(STARRED_PAGE)).alias("pos", "item")
     ).where(F.col("pos") < cap)
     flat = items.select(
         "response_id",
@@ -205,15 +205,15 @@ def dump_records(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     integer (else 0). Returns (records, quarantined dumps).
     Records: dump_id, pos, url, owner, readme, stars.
     """
-    parsed = dumps.select("dump_id", "dump_date", "file_name", array_elements(parse_variant(F.col("body"))).alias("items"))
+    parsed = dumps.select("dump_id", "dump_date", "file_name", parse_records(F.col("body")).alias("items"))
     quarantined = parsed.where(F.col("items").isNull()).select("dump_id", "dump_date", "file_name")
     items = parsed.select("dump_id", F.posexplode("items").alias("pos", "item"))
     records = items.select(
         "dump_id",
         F.col("pos").cast("int").alias("pos"),
-        F.coalesce(string_field(F.col("item"), "url"), F.lit("")).alias("url"),
-        F.coalesce(string_field(F.col("item"), "owner"), F.lit("")).alias("owner"),
-        F.coalesce(string_field(F.col("item"), "readme"), F.lit("")).alias("readme"),
-        F.coalesce(int32_field(F.col("item"), "stars"), F.lit(0)).alias("stars"),
+        F.coalesce(as_string(F.col("item.url")), F.lit("")).alias("url"),
+        F.coalesce(as_string(F.col("item.owner")), F.lit("")).alias("owner"),
+        F.coalesce(as_string(F.col("item.readme")), F.lit("")).alias("readme"),
+        F.coalesce(as_int32(F.col("item.stars")), F.lit(0)).alias("stars"),
     )
     return records, quarantined

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.jsonfields import array_elements, int64_field, parse_variant, string_field
+from starlens.functions.jsonfields import array_elements, int64_field, string_field
 from starlens.functions.text import clean_readme, clean_readme_joined
 from starlens.functions.urls import readme_api_url, repo_name, web_url
 from starlens.operators import crawl
@@ -152,9 +152,10 @@ def scan_daily_dumps_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     it. url, owner, readme and stars come first; other keys found in the data
     follow as nullable columns. Absent or null fields stay null.
     """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # else one repeated key makes a whole dump unreadable
     dumps = read_table(spark, base_dir, "daily_dumps").select("dump_id", "body")
     items = dumps.select(
-        "dump_id", F.posexplode(array_elements(parse_variant(F.col("body")))).alias("pos", "item")
+        "dump_id", F.posexplode(array_elements(F.col("body"))).alias("pos", "item")
     )
     inferred = items.agg(F.schema_of_variant_agg("item").alias("s")).first()
     extra = _extra_fields(inferred["s"] if inferred else None, ["url", "owner", "readme", "stars"])
@@ -173,7 +174,7 @@ def scan_daily_dumps_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _extra_fields(object_schema: str | None, known: list[str]) -> list[tuple[str, str]]:
-    """Top-level (name, Spark type) pairs of an ``OBJECT<...>`` schema, except ``known`` names.
+    """Top-level (name, Spark type) pairs of an ``OBJECT<...>`` schema, except names that differ from another or from ``known`` only in case.
 
     Nested objects and values of mixed types are read as VARIANT; always-null
     fields as strings.
@@ -192,12 +193,13 @@ def _extra_fields(object_schema: str | None, known: list[str]) -> list[tuple[str
             start = i + 1
     if body[start:].strip():
         fields.append(body[start:])
-    out = []
+    out, taken = [], {name.lower() for name in known}
     for field in fields:
         name, _, dtype = field.strip().partition(": ")
         name = name.strip("`")
-        if name in known:
+        if name.lower() in taken:
             continue
+        taken.add(name.lower())
         dtype = dtype.strip()
         if dtype == "VOID":
             dtype = "STRING"

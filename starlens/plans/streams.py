@@ -51,9 +51,9 @@ def subscribe_repo_topics(
     return out.dropDuplicates(["seq"]).select("seq", "topic", "kafka_partition", "ts", "value")
 
 
-def build_streamed_catalog(spark: SparkSession, base_dir: str, preview_rows: int = 20) -> str:
+def build_streamed_catalog(spark: SparkSession, base_dir: str, preview_rows: int = 20, refit: bool = False) -> str:
     """Run the labelling stream over the repository topics; returns the catalog folder."""
-    labeller = load_labeller(spark, base_dir)
+    labeller = load_labeller(spark, base_dir, refit)
     folder = run_folder(spark, "catalog")
     messages = stream_topics(spark, base_dir, topics=REPO_TOPICS)
     query = start_catalog_upsert(
@@ -70,14 +70,16 @@ def stream_classify_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def content_recommendations(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
-    """The whole product: learn labels, stream and upsert repositories, then list suggestions.
+    """The whole product: learn labels, stream and upsert repositories, then store and return the suggestion lists.
 
     The catalog is committed by the stream before any suggestion is computed;
     it holds streamed repositories only, never the training corpus.
     """
-    catalog = read_current_catalog(spark, build_streamed_catalog(spark, base_dir))
+    catalog = read_current_catalog(spark, build_streamed_catalog(spark, base_dir, refit=True))
     users = rec.requesting_users(read_table(spark, base_dir, "star_requests").select("user_name"))
-    return rec.suggestion_list(rec.recommend_per_label(catalog, users, k=k))
+    folder = f"{run_folder(spark, 'suggestions')}/lists"
+    rec.suggestion_list(rec.recommend_per_label(catalog, users, k=k)).write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def stream_infer_json(spark: SparkSession, base_dir: str, interval: str = INFER_INTERVAL) -> DataFrame:

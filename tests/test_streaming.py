@@ -139,26 +139,18 @@ def test_keyword_tokens_must_be_whole(spark):
     assert sorted(r.post_id for r in jobs.match_keywords(posts, keywords).collect()) == [3, 4]
 
 
-def test_compaction_keeps_the_current_catalog(spark):
-    from starlens.streaming.catalog import compact_catalog
-
+def test_a_second_stream_adds_to_the_catalog(spark):
     base = data_dir(BASE)
     labeller = labelling.load_labeller(spark, base)
-    folder = tempfile.mkdtemp(prefix="compact-test-")
-    catalog, checkpoint = f"{folder}/catalog", f"{folder}/checkpoint"
+    folder = tempfile.mkdtemp(prefix="two-streams-")
     msgs = stream_topics(spark, base, topics=["daily-repos", "user-starred-repos"])
-    query = start_catalog_upsert(classify_stream(msgs, labeller), catalog, checkpoint, preview_rows=0)
-    run_to_completion(query)
-    before = sorted(tuple(r) for r in read_current_catalog(spark, catalog).collect())
-    upto = compact_catalog(spark, catalog)
-    assert upto >= 0
-    assert sorted(tuple(r) for r in read_current_catalog(spark, catalog).collect()) == before
-    # A later write of an existing url replaces it on top of the snapshot.
-    newer = spark.createDataFrame([(10**18, before[0][0], "someone", 1, 7)], "seq long, url string, owner string, stars int, label int")
-    newer.write.mode("overwrite").parquet(f"{catalog}/log/batch_id={upto + 1}")
-    after = {r.url: (r.owner, r.label) for r in read_current_catalog(spark, catalog).collect()}
-    assert after[before[0][0]] == ("someone", 7) and len(after) == len(before)
-    assert compact_catalog(spark, catalog) == upto + 1
+    for k, part in enumerate((F.col("seq") % 2 == 0, F.col("seq") % 2 == 1)):
+        query = start_catalog_upsert(classify_stream(msgs.where(part), labeller), f"{folder}/catalog", f"{folder}/checkpoint-{k}", preview_rows=0)
+        run_to_completion(query)
+    whole = start_catalog_upsert(classify_stream(msgs, labeller), f"{folder}/whole", f"{folder}/checkpoint", preview_rows=3)
+    run_to_completion(whole)
+    rows = [sorted(tuple(r) for r in read_current_catalog(spark, f"{folder}/{name}").collect()) for name in ("catalog", "whole")]
+    assert rows[0] and rows[0] == rows[1]
 
 
 def test_streams_read_tables_written_as_folders(spark):
