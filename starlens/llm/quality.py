@@ -19,6 +19,8 @@ from starlens.llm.batches import add_columns, gather, keep_columns
 from starlens.llm.words import Words, covered, distinct, ngrams, scramble, split_words
 
 BUCKETS = 1 << 16
+#: Counts added to each bucket on both sides, so that a bucket with few counts says little.
+PRIOR = 10
 #: Trusted documents that the target distribution is learnt from, at most.
 TRUSTED_DOCS = 20_000
 #: Documents whose mean log ratio (natural log, for each word or pair) is below this are rejected.
@@ -61,7 +63,7 @@ def reject_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def log_ratios(docs: DataFrame, labels: DataFrame, trusted_docs: int) -> np.ndarray:
-    """log(trusted share / raw share) of each bucket, both smoothed by one count."""
+    """log(trusted count / the count expected from the raw share) of each bucket, both smoothed alike."""
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     trusted = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_docs).withColumn("trusted", F.lit(True))
     marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left").select("text", F.coalesce("trusted", F.lit(False)).alias("trusted"))
@@ -78,11 +80,10 @@ def log_ratios(docs: DataFrame, labels: DataFrame, trusted_docs: int) -> np.ndar
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (at, raw[at], target[at])], ["bucket", "raw", "target"])
 
     rows = gather(marked, "bucket bigint, raw bigint, target bigint", count).groupBy("bucket").agg(F.sum("raw"), F.sum("target")).collect()
-    raw, target = np.ones((2, BUCKETS))
+    raw, target = np.zeros((2, BUCKETS))
     for bucket, n, m in rows:
-        raw[bucket] += n
-        target[bucket] += m
-    ratios = np.log(target / target.sum()) - np.log(raw / raw.sum()) if target.max() > 1 else np.zeros(BUCKETS)
+        raw[bucket], target[bucket] = n, m
+    ratios = np.log(target + PRIOR) - np.log(raw * target.sum() / max(raw.sum(), 1) + PRIOR)
     return np.append(ratios, 0.0)
 
 

@@ -61,7 +61,7 @@ def test_trie_join_connects_dense_groups():
 def test_quality_counts_and_verdicts(spark):
     rng = random.Random(4)
     clean = [(k, " ".join(rng.choices("a calm stone lay by our old river and it was warm".split(), k=90))) for k in range(100, 160)]
-    junk = [(k, " ".join(f"%%{rng.random()}$$" for _ in range(90))) for k in range(200, 230)]
+    junk = [(k, " ".join(f"%%{word}$$" for word in rng.choices("abcdefghijkl", k=90))) for k in range(200, 230)]
     data = rows() + clean + junk
     labels = spark.createDataFrame([(k, 1, 0) for k in range(100, 130)] + [(200, 0, None), (None, 1, 0)], "doc_id long, quality int, toxic int")
     found = assess_quality(documents(spark, data), labels)
