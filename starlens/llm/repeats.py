@@ -23,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.batches import add_columns, gather, stored, without
-from starlens.llm.keys import PART_BITS, bitmap_parts, text_key
+from starlens.llm.keys import bitmap, text_key
 from starlens.llm.words import Words, distinct, ngrams, scramble, split_words, spread
 
 WINDOW = 35
 ANCHOR = 8
-#: Size of the bitmap of repeated anchors, a multiple of `PART_BITS`.
+#: Size of the bitmap of repeated anchors, a power of two.
 BITMAP_BITS = 1 << 28
 
 
@@ -92,14 +92,10 @@ def repeated_anchors(docs: DataFrame, bits: int) -> np.ndarray:
         for part in slices:
             yield pa.RecordBatch.from_arrays([pa.array(Paths(split_words(part.column(0))).anchor.view(np.int64))], ["anchor"])
 
-    repeated = gather(docs.select("text"), "anchor bigint", anchors).groupBy("anchor").count().where("count > 1")
-    bitmap = np.zeros((bits // PART_BITS, PART_BITS // 8), np.uint8)
-    for part, found in bitmap_parts(repeated, "anchor", bits).toLocalIterator():
-        bitmap[part - 1] = np.frombuffer(found, np.uint8)
-    return bitmap.reshape(-1)
+    return bitmap(gather(docs.select("text"), "anchor bigint", anchors).groupBy("anchor").count().where("count > 1"), "anchor", bits)
 
 
-def pieces_of(docs: DataFrame, bitmap, bits: int) -> DataFrame:
+def pieces_of(docs: DataFrame, repeated, bits: int) -> DataFrame:
     """All paths whose anchor may be repeated, with their windows and places, as a table in the shared folder."""
 
     def find(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +103,7 @@ def pieces_of(docs: DataFrame, bitmap, bits: int) -> DataFrame:
             words = split_words(part.column("text"))
             paths = Paths(words)
             bit = (paths.anchor % np.uint64(bits)).astype(np.int64)
-            at = np.flatnonzero(bitmap.value[bit >> 3] >> (bit & 7) & 1)
+            at = np.flatnonzero(repeated.value[bit >> 3] >> (bit & 7) & 1)
             first, n = paths.first[at], paths.n[at]
             text = words.text_of[first]
             # Of copies of a path in this part of the input, the first one brings the windows.

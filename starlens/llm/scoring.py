@@ -1,11 +1,12 @@
 """Score texts with a language model that is learnt from part of the corpus.
 
-The model is a trie of two levels: frequent words, and below each the words that
-follow it. The second level is an Elias-Fano sequence of (context, word) numbers,
-searched relative to the context; its probabilities, smoothed by absolute
-discounting, and the contexts' back-off weights take one byte each. What the trie
-leaves out backs off to word probabilities, which are exact: rare words are joined
-with the counts of all words in Spark.
+The model knows all words of the training texts and all word pairs that occur
+twice or more. Probabilities of pairs are smoothed by absolute discounting; those
+and the contexts' back-off weights take one byte each. Tasks hold the frequent part as a
+trie of two levels: words, and below each the words that follow it, an
+Elias-Fano sequence of (context, word) numbers that is searched relative to the
+context. The rest, which grows with the corpus, stays a table that Spark joins with
+the words and pairs that the trie lacks. So the trie's bounds don't change any score.
 """
 
 from __future__ import annotations
@@ -14,20 +15,24 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.batches import add_columns, gather, stored, without
 from starlens.llm.eliasfano import EliasFano
-from starlens.llm.keys import text_key
-from starlens.llm.words import SLICE_BYTES, distinct, member, split_words
+from starlens.llm.keys import bitmap, text_key
+from starlens.llm.words import SLICE_BYTES, distinct, member, scramble, split_words
 
 #: Words and word pairs that the trie holds at most, the most frequent ones.
 TRIE_WORDS = 1_000_000
 TRIE_PAIRS = 4_000_000
+#: Bits of the filter that tells which words and pairs may be in the table of rare ones; false hits are joined away.
+FILTER_BITS = 1 << 28
 DISCOUNT = 0.75
 #: Stands for the end of a text among word hashes.
 END = np.uint64(1)
+#: In place of a word, makes the key of a context's back-off weight.
+ANY = np.uint64(0)
 #: Logarithms from 0 down to -12.75 in steps of 0.05.
 STEP = -0.05
 
@@ -43,37 +48,96 @@ def score_texts(docs: DataFrame, training: DataFrame, trie_words: int = TRIE_WOR
     training; without training texts all tokens are unknown. Columns named like
     the new ones are replaced.
     """
-    session = docs.sparkSession
-    counts = stored(gather(training.select("text"), "word bigint, n bigint", count_words).groupBy("word").agg(F.sum("n").alias("n")), "words")
-    total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    context = docs.sparkSession.sparkContext
+    words, pairs = count_training(training)
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     norm = total + 0.5 * (kinds + 1)
-    kept = most_frequent(counts, trie_words).toArrow()
-    vocabulary = np.sort(np.rec.fromarrays([kept["word"].to_numpy().view(np.uint64), kept["n"].to_numpy()], names="word,n"))
-    words = session.sparkContext.broadcast(vocabulary.word)
-    pairs = gather(training.select("text"), "pair bigint, n bigint", lambda slices: count_pairs(slices, words.value)).groupBy("pair").agg(F.sum("n").alias("n")).where("n > 1")
-    kept = most_frequent(stored(pairs, "pairs"), trie_pairs).toArrow()
-    trie = session.sparkContext.broadcast(Trie(vocabulary.word, vocabulary.n, kept["pair"].to_numpy(), kept["n"].to_numpy(), norm))
+    least = least_power(words, trie_words)
+    least_pair = max(least, least_power(pairs, trie_pairs))  # so that both words of a pair are in the trie
+    rare = rare_part(words, pairs, least, least_pair, norm)
+    trie = Trie(words.where(power() >= least).toArrow(), pairs.where(power() >= least_pair).toArrow(), norm)
+    model = context.broadcast((trie, bitmap(rare, "key", FILTER_BITS)))
+
+    def compute(texts: pa.Array) -> list[pa.Array]:
+        trie, others = model.value
+        return trie.score(tokens(texts), others)
 
     names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    marked = add_columns(without(docs, [*names, "_key"]).withColumn("_key", text_key()), "n_tokens bigint, n_known bigint, base_score double, score double, _rare array<bigint>", lambda texts: trie.value.score(tokens(texts)), size=SLICE_BYTES)
+    marked = add_columns(without(docs, [*names, "_key"]).withColumn("_key", text_key()), "n_tokens bigint, n_known bigint, base_score double, score double, _rare array<bigint>", compute, size=SLICE_BYTES)
     marked = stored(marked.drop("text"), "scores")
-    rare = marked.select("_key", "_rare").dropDuplicates(["_key"]).select("_key", F.explode("_rare").alias("word")).join(counts, "word", "left")
-    rare = rare.groupBy("_key").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.5) / norm)).alias("_sum"), F.count("n").alias("_known"))
-    found = marked.join(rare, "_key", "left").withColumn("train_tokens", F.lit(total).cast("long"))
-    found = found.withColumn("n_known", F.col("n_known") + F.coalesce("_known", F.lit(0)))
-    found = found.withColumns({name: F.col(name) + F.coalesce("_sum", F.lit(0.0)) for name in ("base_score", "score")})
-    return found.drop("_key", "_rare", "_sum", "_known")
+    more = marked.where(F.size("_rare") > 0).select("_key", "_rare").dropDuplicates(["_key"]).select("_key", F.explode("_rare").alias("key")).join(rare, "key")
+    added = ["n_known", "base_score", "score"]
+    more = more.groupBy("_key").agg(*(F.sum(f"more_{name}").alias(f"_{name}") for name in added))
+    found = marked.join(more, "_key", "left").withColumn("train_tokens", F.lit(total).cast("long"))
+    found = found.withColumns({name: F.col(name) + F.coalesce(f"_{name}", F.lit(0)) for name in added})
+    return found.drop("_key", "_rare", *(f"_{name}" for name in added))
+
+
+def count_training(training: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Words with their count `n` and the discounted count `seen` of pairs that they begin; and pairs that occur twice or more."""
+    texts = training.select("text")
+    pairs = gather(texts, "context bigint, word bigint, n bigint", count_pairs).groupBy("context", "word").agg(F.sum("n").alias("n"))
+    pairs = stored(pairs.where("n > 1"), "pairs")
+    seen = pairs.groupBy(F.col("context").alias("word")).agg(F.sum(F.col("n") - DISCOUNT).alias("seen"))
+    words = gather(texts, "word bigint, n bigint", count_words).groupBy("word").agg(F.sum("n").alias("n"))
+    return stored(words.join(seen, "word", "left").select("word", "n", F.coalesce("seen", F.lit(0.0)).alias("seen")), "words"), pairs
+
 
+def power() -> Column:
+    """The power of two that a count is in."""
+    return F.floor(F.log2("n")).cast("int")
 
-def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """Rows with the largest `n`, at most `most`; rows whose `n` has the same power of two stay or go together."""
-    power = F.floor(F.log2("n")).cast("int")
+
+def least_power(counts: DataFrame, most: int) -> int:
+    """The smallest power of two so that at most `most` rows have an `n` from there on."""
     held, least = 0, 64
-    for size, rows in sorted(counts.groupBy(power).count().collect(), reverse=True):
+    for size, rows in sorted(counts.groupBy(power()).count().collect(), reverse=True):
         if (held := held + rows) > most:
             break
         least = size
-    return counts.where(power >= least)
+    return least
+
+
+def rare_part(words: DataFrame, pairs: DataFrame, least: int, least_pair: int, norm: float) -> DataFrame:
+    """What the trie lacks: by `key` of a word, context or pair, what it adds to the columns of a text that has it."""
+
+    def of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for word, n, seen in map(arrays, batches):
+            alone, rest = probabilities(n, seen, norm)
+            gain, none = alone - np.log10(0.5 / norm), np.zeros(len(word))
+            yield changes(word.view(np.uint64), none + 1, gain, gain)
+            yield changes(scramble(word.view(np.uint64), ANY), none, none, quantise(np.log10(rest)) * STEP)
+
+    def of_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for context, word, times, n, seen, word_n in map(arrays, batches):
+            rest, alone, none = probabilities(n, seen, norm)[1], probabilities(word_n, 0, norm)[0], np.zeros(len(word))
+            score = quantise(after(times, n, rest, alone)) * STEP - quantise(np.log10(rest)) * STEP - alone
+            yield changes(scramble(context.view(np.uint64), word.view(np.uint64)), none, none, score)
+
+    fields = "key bigint, more_n_known bigint, more_base_score double, more_score double"
+    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("context_n"), "seen")
+    joined = pairs.where(power() < least_pair).join(contexts, "context").join(words.select("word", F.col("n").alias("word_n")), "word")
+    joined = joined.select("context", "word", "n", "context_n", "seen", "word_n")
+    return stored(words.where(power() < least).mapInArrow(of_words, fields).unionAll(joined.mapInArrow(of_pairs, fields)), "rare")
+
+
+def arrays(rows: pa.RecordBatch | pa.Table) -> list[np.ndarray]:
+    return [column.to_numpy() for column in rows.columns]
+
+
+def changes(key: np.ndarray, known: np.ndarray, base_score: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
+    columns = [key.view(np.int64), known.astype(np.int64), base_score, score]
+    return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "more_n_known", "more_base_score", "more_score"])
+
+
+def probabilities(n: np.ndarray, seen: np.ndarray, norm: float) -> tuple[np.ndarray, np.ndarray]:
+    """Log10 probability of words by themselves, and the share that each leaves to words not seen after it."""
+    return np.log10((n + 0.5) / norm), np.clip(1 - seen / n, 10**-12.75, 1)
+
+
+def after(times: np.ndarray, n: np.ndarray, rest: np.ndarray, alone: np.ndarray) -> np.ndarray:
+    """Log10 probability of words after a context that occurs `n` times, `times` of them before the word."""
+    return np.log10((times - DISCOUNT) / n + rest * 10**alone)
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,24 +149,31 @@ def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, first
 
 
-def tally(values: np.ndarray, names: list[str]) -> pa.RecordBatch:
-    codes, first = distinct(values)
-    return pa.RecordBatch.from_arrays([pa.array(values[first].view(np.int64)), pa.array(np.bincount(codes, minlength=len(first)).astype(np.int64))], names)
-
-
 def count_words(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices:
-        yield tally(tokens(part.column(0))[0], ["word", "n"])
+        found = tokens(part.column(0))[0]
+        yield tally(found, [found], ["word", "n"])
 
 
-def count_pairs(slices: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours that are both in the vocabulary, as context number * vocabulary size + word number."""
+def count_pairs(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices:
         found, first = tokens(part.column(0))
-        known, number = lookup(found, vocabulary)
-        both = known[:-1] & known[1:]
-        both[first[1:-1] - 1] = False
-        yield tally((number[:-1] * len(vocabulary) + number[1:])[both], ["pair", "n"])
+        at = following(first)
+        yield tally(scramble(found[at - 1], found[at]), [found[at - 1], found[at]], ["context", "word", "n"])
+
+
+def following(first: np.ndarray) -> np.ndarray:
+    """Places of tokens that have another one before them in their text."""
+    inner = np.ones(first[-1], bool)
+    inner[first[:-1]] = False
+    return np.flatnonzero(inner)
+
+
+def tally(keys: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
+    """The columns at each different key, and how often the key occurs."""
+    codes, first = distinct(keys)
+    counts = np.bincount(codes, minlength=len(first)).astype(np.int64)
+    return pa.RecordBatch.from_arrays([*(pa.array(x[first].view(np.int64)) for x in columns), pa.array(counts)], names)
 
 
 def lookup(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -115,35 +186,44 @@ def lookup(hashes: np.ndarray, vocabulary: np.ndarray) -> tuple[np.ndarray, np.n
 class Trie:
     """Log10 probabilities of words, and of words after a context."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, pairs: np.ndarray, times: np.ndarray, norm: float):
-        order = np.argsort(pairs)
-        pairs, times = pairs[order], times[order]
-        size = max(len(words), 1)
-        self.words = words
-        self.alone = np.log10((counts + 0.5) / norm)
-        context, word = pairs // size, pairs % size
-        share = (times - DISCOUNT) / counts[context]
-        rest = np.clip(1 - np.bincount(context, share, minlength=len(words)), 10**-12.75, 1)
+    def __init__(self, words: pa.Table, pairs: pa.Table, norm: float):
+        hashes, n, seen = arrays(words)
+        order = np.argsort(hashes.view(np.uint64))
+        n = n[order]
+        self.words = hashes.view(np.uint64)[order]
+        self.unseen = np.log10(0.5 / norm)
+        self.alone, rest = probabilities(n, seen[order], norm)
         self.rest = quantise(np.log10(rest))
-        self.after = quantise(np.log10(share + rest[context] * 10 ** self.alone[word]))
-        self.pairs = EliasFano(pairs.astype(np.uint64), size * size)
-
-    def score(self, found: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
+        context, word, times = arrays(pairs)
+        context, word = (np.searchsorted(self.words, x.view(np.uint64)) for x in (context, word))
+        numbers = context * len(self.words) + word
+        order = np.argsort(numbers)
+        self.after = quantise(after(times, n[context], rest[context], self.alone[word]))[order]
+        self.pairs = EliasFano(numbers[order].astype(np.uint64), max(len(self.words), 1) ** 2)
+
+    def score(self, found: tuple[np.ndarray, np.ndarray], others: np.ndarray) -> list[pa.Array]:
+        """Token counts and scores of texts, and keys of their words, contexts and pairs that may be among the `others`."""
         hashes, first = found
         known, number = lookup(hashes, self.words)
-        alone = np.zeros(len(hashes))
+        alone = np.full(len(hashes), self.unseen)
         alone[known] = self.alone[number[known]]
-        score = alone.copy()
-        inner = np.ones(len(hashes), bool)
-        inner[first[:-1]] = False
-        at = np.flatnonzero(inner[1:] & known[:-1]) + 1  # tokens after a context of the trie
-        score[at] += self.rest[number[at - 1]] * STEP
-        at = at[known[at]]
-        place = self.pairs.find((number[at - 1] * len(self.words) + number[at]).astype(np.uint64))
-        score[at[place >= 0]] = self.after[place[place >= 0]] * STEP
+        score, at = alone.copy(), following(first)
+        backed = at[known[at - 1]]
+        score[backed] += self.rest[number[backed - 1]] * STEP
+        both = backed[known[backed]]
+        place = self.pairs.find((number[both - 1] * len(self.words) + number[both]).astype(np.uint64))
+        score[both[place >= 0]] = self.after[place[place >= 0]] * STEP
+
+        single = np.flatnonzero(~known)
+        pair = np.setdiff1d(at, both[place >= 0], assume_unique=True)
+        context = at[~known[at - 1]]
+        places = np.concatenate([single, pair, context])
+        keys = np.concatenate([hashes[single], scramble(hashes[pair - 1], hashes[pair]), scramble(hashes[context - 1], ANY)])
+        bit = (keys % np.uint64(8 * len(others))).astype(np.int64)
+        maybe = np.flatnonzero(others[bit >> 3] >> (bit & 7) & 1)
+        maybe = maybe[np.argsort(places[maybe], kind="stable")]
+        lists = pa.ListArray.from_arrays(np.searchsorted(places[maybe], first).astype(np.int32), pa.array(keys[maybe].view(np.int64)))
         sums = lambda values: np.add.reduceat(values, first[:-1]) if len(values) else values
-        rare = np.flatnonzero(~known)
-        lists = pa.ListArray.from_arrays(np.searchsorted(rare, first).astype(np.int32), pa.array(hashes[rare].view(np.int64)))
         return [pa.array(np.diff(first)), pa.array(sums(known.astype(np.int64))), pa.array(sums(alone)), pa.array(sums(score)), lists]
 
 

@@ -1,5 +1,6 @@
 """Tokens against the tokenizer itself; scores against counts and held-out texts."""
 
+import itertools
 import math
 import os
 import pathlib
@@ -7,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starlens.llm.eliasfano import EliasFano
@@ -40,6 +42,37 @@ def test_scores(spark):
     assert score_texts(docs, docs.limit(0)).where("n_known > 0").count() == 0
 
 
+def smoothed(data, training):
+    """Scores by plain counts: discounted pairs that occur twice or more, logarithms in steps of 0.05."""
+    tokens = lambda text: [*spaced((text or "").translate(LOWER)), ""]
+    counts = Counter(token for _, text in training for token in tokens(text))
+    pairs = Counter(pair for _, text in training for pair in itertools.pairwise(tokens(text)))
+    pairs = {pair: n for pair, n in pairs.items() if n > 1}
+    norm = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    seen = Counter()
+    for (context, _), n in pairs.items():
+        seen[context] += n - 0.75
+    step = lambda x: round(x / 0.05) * 0.05
+
+    def score(context, word):
+        alone = math.log10((counts[word] + 0.5) / norm)
+        if context not in counts:
+            return alone
+        rest = 1 - seen[context] / counts[context]
+        if (context, word) in pairs:
+            return step(math.log10((pairs[context, word] - 0.75) / counts[context] + rest * 10**alone))
+        return alone + step(math.log10(rest))
+
+    return [(row[0], round(sum(score(a, b) for a, b in itertools.pairwise([None, *tokens(row[1])])), 4)) for row in data]
+
+
+@pytest.mark.parametrize("words, pairs", [(0, 0), (8, 0), (8, 20), (1000, 20), (1000, 1000)])
+def test_scores_are_those_of_the_whole_model_whatever_the_trie_holds(spark, words, pairs):
+    data, training = rows(2), rows(3, 20)
+    found = score_texts(documents(spark, data), documents(spark, training), words, pairs)
+    same(found.select("doc_id", F.round("score", 4)), smoothed(data, training))
+
+
 def test_word_order_helps_to_predict_held_out_texts(spark):
     cycle = "one two three four five six seven eight nine ten".split()
     texts = [(k, " ".join(cycle[(k + j) % 10] for j in range(60))) for k in range(40)]
