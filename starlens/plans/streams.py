@@ -15,10 +15,10 @@ from pyspark.ml.recommendation import ALSModel
 from starlens.operators import collaborative as cf
 from starlens.operators import recommend as rec
 from starlens.operators.embeddings import fit_word2vec, nearest_words, sentences
-from starlens.operators.labelling import Labeller
+from starlens.operators.labelling import Labeller, fit_labeller
 from starlens.operators.messages import REPO_TOPICS, valid_records
-from starlens.plans.collaborative import experiment_model, ratings
-from starlens.plans.labelling import load_labeller, valid_messages
+from starlens.plans.collaborative import fit_experiment, ratings
+from starlens.plans.labelling import load_labeller, valid_corpus, valid_messages
 from starlens.session import run_folder
 from starlens.sources.tables import read_table
 from starlens.streaming import jobs
@@ -83,12 +83,12 @@ def content_recommendations(spark: SparkSession, base_dir: str, k: int = rec.DEF
 
 
 def stream_infer_json(spark: SparkSession, base_dir: str, interval: str = INFER_INTERVAL) -> DataFrame:
-    """Every ``interval``, parse new ``daily-repos`` messages as JSON without a declared schema."""
+    """Every ``interval``, parse new ``daily-repos`` messages as JSON without a declared schema, and print some."""
     folder = run_folder(spark, "infer-json")
     messages = stream_topics(spark, base_dir, topics=["daily-repos"])
     query = (
         jobs.infer_json_records(messages)
-        .writeStream.foreachBatch(batch_writer(f"{folder}/out", dedupe_on=["seq"]))
+        .writeStream.foreachBatch(batch_writer(f"{folder}/out", dedupe_on=["seq"], preview_rows=20))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(processingTime=interval)
         .start()
@@ -104,12 +104,9 @@ def stream_archive_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = run_folder(spark, "post-archive")
     posts = stream_table(spark, base_dir, "posts")
     tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     query = (
-        jobs.spread_buckets(jobs.archive_buckets(posts, tz), partitions)
-        .writeStream.format("parquet")
-        .partitionBy(*jobs.ARCHIVE_PARTITIONS)
-        .option("path", f"{folder}/archive")
+        jobs.spread_buckets(jobs.archive_buckets(posts, tz))
+        .writeStream.foreachBatch(batch_writer(f"{folder}/archive", partition_by=jobs.ARCHIVE_PARTITIONS))
         .option("checkpointLocation", f"{folder}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -153,13 +150,13 @@ def word2vec_synonyms(spark: SparkSession, base_dir: str, n: int = 5) -> DataFra
 
 
 def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the labeller and the factor model, reload both, and count differing predictions.
+    """Fit and save the labeller and the factor model, reload both, and count differing predictions.
 
-    Each reloaded copy scores the same rows as the in-memory copy; both
+    Each reloaded copy scores the same rows as the fitted model, which is still in memory; both
     predictions sit on the same row, so the comparison needs no join.
     """
     folder = run_folder(spark, "roundtrip")
-    labeller = load_labeller(spark, base_dir)
+    labeller = fit_labeller(valid_corpus(spark, base_dir))
     labeller.save(f"{folder}/labeller")
     reloaded = Labeller.load(f"{folder}/labeller")
     records = valid_records(valid_messages(spark, base_dir)).select("seq", "url", "readme")
@@ -170,7 +167,7 @@ def model_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count_if(~F.equal_null(F.col("label_a"), F.col("label"))).alias("n_diff"),
     ).select(F.lit("labeller").alias("model"), "n_scored", "n_diff")
 
-    als = experiment_model(spark, base_dir)
+    als = fit_experiment(spark, base_dir)
     als.write().overwrite().save(f"{folder}/als")
     als_reloaded = ALSModel.load(f"{folder}/als")
     pairs = ratings(spark, base_dir).select("user_id", "item_id")

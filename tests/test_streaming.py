@@ -161,6 +161,21 @@ def test_streams_read_tables_written_as_folders(spark):
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
 
 
+def test_a_backlog_in_many_batches_gives_the_same_catalog(spark):
+    labeller = labelling.load_labeller(spark, data_dir(BASE))
+    folder = tempfile.mkdtemp(prefix="backlog-")
+    spark.read.parquet(f"{data_dir(BASE)}/repo_messages.parquet").repartition(5).write.parquet(f"{folder}/repo_messages.parquet")
+    catalogs = []
+    for files in (2, 1000):
+        msgs = stream_topics(spark, folder, topics=["daily-repos", "user-starred-repos"], files_per_batch=files)
+        query = start_catalog_upsert(classify_stream(msgs, labeller), f"{folder}/catalog-{files}", f"{folder}/checkpoint-{files}", preview_rows=0)
+        run_to_completion(query)
+        batches = [n for n in os.listdir(f"{folder}/checkpoint-{files}/commits") if n.isdigit()]
+        assert len(batches) == (3 if files == 2 else 1)
+        catalogs.append(sorted(tuple(r) for r in read_current_catalog(spark, f"{folder}/catalog-{files}").collect()))
+    assert catalogs[0] and catalogs[0] == catalogs[1]
+
+
 def test_content_recommendations_equal_suggestions_over_the_written_catalog(spark):
     base = data_dir(BASE)
     got = sorted(tuple(r) for r in streams.content_recommendations(spark, base).collect())
