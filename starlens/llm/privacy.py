@@ -97,7 +97,16 @@ def disclosing_terms(docs: DataFrame, disclosure: float, contexts: int) -> DataF
     ).withColumn("context", F.xxhash64("before", "after")).checkpoint()
     seen = near.groupBy("value").agg(F.count_distinct("_key").alias("n_value"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= contexts)
     terms = near.join(seen.select("value", "n_value"), "value").withColumn("term", F.explode(words(F.concat_ws(" ", "before", "after"))))
-    pairs = terms.groupBy("value", "n_value", "term").agg(F.count_distinct("_key").alias("n_both"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= contexts).checkpoint()
+    pairs = terms.groupBy("value", "n_value", "term").agg(F.count_distinct("_key").alias("n_both"), F.count_distinct("context").alias("contexts")).where(F.col("contexts") >= contexts)
+    total = texts.select(F.approx_count_distinct("_key").alias("n")).first().n
+
+    def discloses(n_term: Column) -> Column:
+        share = F.log(F.col("n_both") * total / (F.col("n_value") * n_term)) / F.log(F.lit(total) / F.col("n_value"))
+        return (F.col("n_value") < total) & (share >= disclosure)
+
+    # A term is in at least as many texts as have it close to a value; that alone rules out most common words.
+    least = terms.groupBy("term").agg(F.count_distinct("_key").alias("n_near"))
+    pairs = pairs.join(least, "term").where(discloses(F.col("n_near"))).checkpoint()
     bits = bytearray(FILTER_BITS // 8)
     for part, found in bitmap_parts(pairs.select(F.xxhash64("term").alias("h")).distinct(), "h", FILTER_BITS).collect():
         bits[(part - 1) * PART_BITS // 8 : part * PART_BITS // 8] = found
@@ -108,10 +117,8 @@ def disclosing_terms(docs: DataFrame, disclosure: float, contexts: int) -> DataF
         place = lambda w: F.pmod(F.xxhash64(w), F.lit(FILTER_BITS)).cast("int")
         held = F.filter(words(F.col("text")), lambda w: F.getbit(F.get(table, F.shiftright(place(w), 6)), place(w).bitwiseAND(63)) == 1)
         holders = texts.select("_key", F.explode(held).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi").distinct().checkpoint()
-    total = texts.select(F.approx_count_distinct("_key").alias("n")).first().n if any(bits) else 1
     counts = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    share = F.log(F.col("n_both") * total / (F.col("n_value") * F.col("n_term"))) / F.log(F.lit(total) / F.col("n_value"))
-    disclosing = pairs.join(counts, "term").where((F.col("n_value") < total) & (share >= disclosure)).select("term").distinct()
+    disclosing = pairs.join(counts, "term").where(discloses(F.greatest("n_term", "n_near"))).select("term").distinct()
     return holders.join(disclosing, "term", "left_semi").groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
 
 
