@@ -89,6 +89,17 @@ def test_template_lines_go_but_copies_keep_their_text(spark):
     assert drop_template_lines(documents(spark, [])).count() == 0
 
 
+def test_notices_of_several_lines_go_from_all_places(spark):
+    head, notice, foot = "Home\nNews\nContact", "Free to copy\n\nAsk the author first\nNo warranty", "All rights reserved"
+    own = lambda k: [f"Text {chr(65 + k)} {word}" for word in ("begins", "goes on", "ends")]
+    data = [(k, "\n".join([head, own(k)[0], notice, *own(k)[1:], "", foot])) for k in range(26)]
+    story = [f"Line {word} of a story with many versions" for word in "abcdefghij"]
+    data += [(100 + k, "\n".join([*story[: k % 10], f"Changed by {chr(65 + k)}", *story[k % 10 + 1 :]])) for k in range(40)]
+    found = {r.doc_id: r for r in drop_template_lines(documents(spark, data)).collect()}
+    assert all(found[k].text == "\n".join([own(k)[0], "", *own(k)[1:], ""]) and found[k].n_dropped == 7 for k in range(26))
+    assert all(found[k].text == text for k, text in data if k >= 100)
+
+
 def test_personal_data_and_terms_that_disclose_it(spark):
     # All addresses, numbers and names are made up for the test.
     odd = "é a@b.c.+x@d.ef 10.0.0.256; 10.0.0.25; 4111 1111-1111 1111; 4111111111111112; +49 (30) 1234-567; +1 22"
