@@ -100,6 +100,13 @@ def test_notices_of_several_lines_go_from_all_places(spark):
     assert all(found[k].text == text for k, text in data if k >= 100)
 
 
+def test_copies_of_a_text_do_not_keep_its_template_lines(spark):
+    data = [(k, f"Opening {chr(65 + k)} here\nShown {k} times on page {k * 7}\nClosing words {chr(65 + k)}") for k in range(26)]
+    data += [(100 + k, data[3][1]) for k in range(300)]
+    found = drop_template_lines(documents(spark, data)).collect()
+    assert len(found) == 326 and all(r.n_dropped == 1 for r in found)
+
+
 def test_personal_data_and_terms_that_disclose_it(spark):
     # All addresses, numbers and names are made up for the test.
     odd = "é a@b.c.+x@d.ef 10.0.0.256; 10.0.0.25; 4111 1111-1111 1111; 4111111111111112; +49 (30) 1234-567; +1 22"
