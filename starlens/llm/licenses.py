@@ -1,16 +1,18 @@
 """Find licence phrases and licence notices in whole texts.
 
-A notice is a line that holds nearly all words of a template. The search is an
+A notice is a line that holds nearly all words of a template, or a passage over
+several lines that does so and is hardly longer than the template. The search is an
 exact set-similarity join: words are ordered by how rare they are in the corpus,
 so a line can only reach the threshold if it has one of a template's few rarest
 words (prefix filter), enough template words at all (length filter) and enough
-of them after the first shared one (positional filter). Lines that pass are
-compared in full.
+of them after the first shared one (positional filter). Passages need a rare word
+and enough template words as well. What passes is compared in full.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from starlens.llm.batches import add_columns, gather
 from starlens.llm.words import ALPHANUMERIC, Words, member, split_words
 
-#: Share of a template's distinct words that a line must hold.
+#: Share of a template's distinct words that a notice must hold, and of a passage's length that the template's must reach.
 CONTAINMENT = 0.85
 
 #: Phrases that name a licence wherever their words follow each other.
@@ -55,8 +57,9 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     docs: any columns, `text` among them; templates and phrases: (label, text)
     lists. Each line (split at \\n) is matched with each template on their sets
-    of words in lower case; `score` is the share of the template found. A phrase
-    may run over a line end. A null or empty text has no words and no matches;
+    of words in lower case; `score` is the share of the template found. A notice
+    wrapped over lines counts at its first one, unless one of them matches alone.
+    A phrase may run over a line end. A null or empty text has no words and no matches;
     repeated rows match alike; columns named like the new ones are replaced.
     """
     search = docs.sparkSession.sparkContext.broadcast(Templates(templates, phrases, containment, word_counts(docs, templates)))
@@ -105,6 +108,8 @@ class Templates:
         for k, (words, least) in enumerate(zip(self.sets, self.least)):
             for place, word in enumerate(words[: len(words) - least + 1]):
                 self.prefixes[word].append((k, place))
+        #: Words that a passage over several lines has at most.
+        self.reach = [math.ceil(len(hashed(text)) / containment) for _, text in templates]
         self.rare = np.isin(np.arange(len(rank)), list(self.prefixes))
 
     def find_phrases(self, words: Words) -> pa.Array:
@@ -125,16 +130,42 @@ class Templates:
         at = np.flatnonzero(known)
         ranks = self.rank[where[at]]
         breaks = np.flatnonzero(words.data == 10)
-        line = np.searchsorted(breaks, words.starts[at]) + words.text_of[at]  # differs between texts as well
-        keep = np.isin(line, line[self.rare[ranks]])
-        at, ranks, line = at[keep], ranks[keep], line[keep]
-        edges = np.flatnonzero(np.diff(line, prepend=-1, append=-1)) if len(line) else np.zeros(1, np.int64)
-        found = []
+        text = words.text_of[at]
+        line = np.searchsorted(breaks, words.starts[at]) + text  # differs between texts as well
+        keep = np.flatnonzero(np.isin(line, line[self.rare[ranks]]))
+        edges = np.flatnonzero(np.diff(line[keep], prepend=-1, append=-1)) if len(keep) else np.zeros(1, np.int64)
+        found, alone = [], defaultdict(list)
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
-            found += [(int(at[a]), self.labels[k], score) for k, score in self.match(sorted(set(ranks[a:b].tolist())))]
+            for k, score in self.match(sorted(set(ranks[keep[a:b]].tolist()))):
+                found.append((int(at[keep[a]]), self.labels[k], score))
+                alone[k].append(int(line[keep[a]]))
+        for k in range(len(self.sets)):
+            found += [(start, self.labels[k], score) for start, score in self.passages(k, at, ranks, line, words.first[text + 1], alone[k])]
+        found.sort(key=lambda row: row[0])
         text_starts = np.searchsorted(breaks, words.offsets[:-1])
         return nested(words, found, lambda start, text: int(np.searchsorted(breaks, words.starts[start]) - text_starts[text]), "line")
 
+    def passages(self, k: int, at: np.ndarray, ranks: np.ndarray, line: np.ndarray, text_end: np.ndarray, alone: list[int]) -> list[tuple[int, float]]:
+        """First words of passages over several lines that contain template k, and how much of it; of overlapping ones the fullest."""
+        size, least = len(self.sets[k]), self.least[k]
+        mine = np.flatnonzero(np.isin(ranks, self.sets[k]))
+        at, ranks, line, text_end = at[mine], ranks[mine], line[mine], text_end[mine]
+        stop = np.searchsorted(at, np.minimum(at + self.reach[k], text_end))
+        rare = np.concatenate([[0], np.cumsum(np.isin(ranks, self.sets[k][: size - least + 1]))])
+        begin = np.arange(len(at))
+        able = np.flatnonzero((stop - begin >= least) & (rare[stop] > rare[begin]) & (line[stop - 1] > line))
+        best: list[tuple[int, int, int]] = []
+        for a, b in zip(able.tolist(), stop[able].tolist()):
+            first = {word: place for place, word in zip(range(b - 1, a - 1, -1), ranks[a:b][::-1].tolist())}
+            shared, b = len(first), max(first.values()) + 1
+            if shared < least or bisect_left(alone, line[a]) < bisect_right(alone, line[b - 1]):
+                continue
+            if not best or a >= best[-1][1]:
+                best.append((a, b, shared))
+            elif (shared, -b) >= (best[-1][2], -best[-1][1]):
+                best[-1] = a, b, shared
+        return [(int(at[a]), shared / size) for a, _, shared in best]
+
     def match(self, line: list[int]) -> list[tuple[int, float]]:
         """Templates that a line with these word ranks contains, and how much of each."""
         seen, found = set(), []

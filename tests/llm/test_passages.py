@@ -64,3 +64,12 @@ def test_licence_phrases_and_notices(spark):
     notices = {r.doc_id: [(n.line, n.label) for n in r.notices] for r in found if r.notices}
     assert notices[2] == [(1, "mit-release")] and notices[3] == [(0, "mit-notice")] and 5 not in notices
     assert scan_licenses(documents(spark, [])).count() == 0
+
+
+def test_licence_notices_wrapped_over_lines(spark):
+    gpl = ["# This program is free software: you can redistribute it and/or modify", "# it under the terms of the GNU General Public License as published by",
+           "# the Free Software Foundation, either version 3 of the License, or", "# (at your option) any later version."]
+    mit = ["Permission is hereby granted, free of charge, to any person obtaining a copy", 'of this software and associated documentation files (the "Software"), to deal']
+    data = [(1, "\n".join(["# A tool", "#", *gpl, "", "x = 1"])), (2, "\n".join(["Copyright", "", *mit, "", *mit])), (3, "\n".join([mit[0], *["Other words stand here"] * 9, mit[1]])), (4, mit[0]), (5, mit[1])]
+    found = {r.doc_id: [(n.line, n.label) for n in r.notices] for r in scan_licenses(documents(spark, data)).collect()}
+    assert (2, "gpl-notice") in found[1] and found[2] == [(2, "mit-notice"), (5, "mit-notice")] and found[3] == found[4] == found[5] == []
