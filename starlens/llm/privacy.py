@@ -44,7 +44,7 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     """
     terms = disclosing_terms(docs, disclosure, contexts)
     found = without(docs, ["spans"]).withColumn("_key", text_key()).join(terms, "_key", "left")
-    pattern = F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     term = F.when(F.col("_terms").isNotNull(), places("term", pattern, len(PATTERNS)))
     spans = F.concat(F.transform(values(), lambda x: x.dropFields("value")), F.coalesce(F.transform(term, lambda x: x.dropFields("value")), F.array()))
     return without(found.withColumn("spans", F.array_sort(spans)), ["_key", "_terms"])

@@ -122,6 +122,14 @@ def test_personal_data_and_terms_that_disclose_it(spark):
     assert find_personal_data(documents(spark, [])).count() == 0
 
 
+def test_disclosing_terms_with_capitals_of_all_alphabets(spark):
+    # The names and the address are made up for the test.
+    data = [(k, f"case {chr(97 + k) * 4} by Élodie and Иван from q@mail.example {chr(98 + k) * 5}") for k in range(6)]
+    data += [(60, "Élodie met ИВАН"), *[(k, f"case {k} by and from") for k in range(70, 110)]]
+    spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in find_personal_data(documents(spark, data)).collect()}
+    assert spans[60] == [("term", 0, 6), ("term", 11, 15)]
+
+
 def test_main_text_without_template(spark):
     page = lambda k: (f"<html><head><title>t</title></head><body class=has-sidebar><nav><a href=/>Home</a></nav><div id=top>Daily Stones</div><div class='text'><h2>Title {k}</h2>"
                       f"<p>First &amp; <b>bold</b>{k}<br>line<p>Second\n  {k}</div><div class=\"cookie-notice\">We use cookies {k}</div><form>Send {k}</form><script>var a='<p>x</p>'</script></body>")
