@@ -20,6 +20,7 @@ from starlens.llm.quality import assess_quality
 from starlens.llm.repeats import remove_repeats
 from starlens.llm.scoring import score_texts
 from starlens.llm.simhash import group_near_copies
+from starlens.llm.suffixes import remove_repeated_bytes
 from starlens.llm.templates import drop_template_lines
 from starlens.llm.tokenizing import encode_and_decode
 from starlens.sources.tables import read_table
@@ -110,3 +111,9 @@ def model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 1, F.lit(False))
     found = score_texts(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of each document without long byte strings that occur more than once."""
+    found = remove_repeated_bytes(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
