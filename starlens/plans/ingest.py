@@ -9,13 +9,12 @@ from starlens.functions.jsonfields import array_elements, int64_field, string_fi
 from starlens.functions.text import clean_readme, clean_readme_joined
 from starlens.functions.urls import readme_api_url, repo_name, web_url
 from starlens.operators import crawl
+from starlens.operators.messages import DAILY_TOPIC, STARRED_TOPIC
 from starlens.session import run_folder
 from starlens.sources.files import read_json_snapshot, write_json_snapshot
 from starlens.sources.tables import read_table
 from starlens.sources.topics import publish_topic, read_topic
 
-DAILY_TOPIC = "daily-repos"
-STARRED_TOPIC = "user-starred-repos"
 CORPUS_SCHEMA = "url string, owner string, readme string"
 
 

@@ -23,6 +23,7 @@ from starlens.session import run_folder
 from starlens.sources.tables import read_table
 from starlens.streaming import jobs
 from starlens.streaming.catalog import classify_stream, read_current_catalog, start_catalog_upsert
+from starlens.streaming.implicit import read_implicit_ratings, start_rating_stream
 from starlens.streaming.sinks import batch_writer, run_to_completion
 from starlens.streaming.sources import stream_table, stream_topics
 
@@ -141,6 +142,13 @@ def stream_keyword_relay(spark: SparkSession, base_dir: str) -> DataFrame:
     return relayed.dropDuplicates(["post_id", "topic"]).select("post_id", "topic", "text")
 
 
+def stream_implicit_ratings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many posts of each user link to each repository, counted on a stream that can be stopped and resumed."""
+    folder = run_folder(spark, "implicit-ratings")
+    run_to_completion(start_rating_stream(stream_table(spark, base_dir, "posts"), folder, f"{folder}/checkpoint"))
+    return read_implicit_ratings(spark, folder)
+
+
 def word2vec_synonyms(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """3-dimensional embeddings of corpus README words and the ``n`` nearest words of every word."""
     texts = read_table(spark, base_dir, "corpus_repos").select("readme")
@@ -218,3 +226,13 @@ keywords AS (SELECT DISTINCT lower(keyword) AS token, topic FROM tracked_keyword
 SELECT DISTINCT t.post_id, k.topic, p.text
 FROM tokens t JOIN keywords k ON t.token = k.token JOIN posts_once p ON p.post_id = t.post_id
 """
+
+STREAM_IMPLICIT_RATINGS_SQL = r"""
+WITH posts_once AS (SELECT DISTINCT ON (post_id) * FROM posts),
+links AS (
+  SELECT DISTINCT post_id, lower(trim(user_name)) AS user_name, created_at,
+         unnest(regexp_extract_all(text, 'https://gitforge\.example/[A-Za-z0-9_.-]+/[A-Za-z0-9_.-]*[A-Za-z0-9_-]')) AS url
+  FROM posts_once
+)
+SELECT user_name, url, count(*) AS n_posts, max(created_at) AS last_at FROM links WHERE user_name <> '' GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # State of streams stays on the executors' disks instead of in their memory.
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -59,3 +62,11 @@ def ensure_lineage_checkpoints(spark: SparkSession) -> None:
     """
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{shared_root(spark)}/lineage")
+
+
+def fixed_place(spark: SparkSession, base_dir: str, name: str) -> str:
+    """The folder below the shared root where all jobs over one data folder find ``name``.
+
+    What one job leaves here another one reads, in a later run or application too.
+    """
+    return f"{shared_root(spark)}/starlens/places/{hashlib.md5(base_dir.rstrip('/').encode()).hexdigest()[:12]}/{name}"
