@@ -13,18 +13,32 @@ from pyspark.sql import functions as F
 RECORD = "url variant, owner variant, readme variant, stars variant"
 
 
+def is_one_value(text: Column) -> Column:
+    """Whether a text is exactly one JSON value; a parser by itself ignores what follows the first one."""
+    digest = F.md5(text)
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.get(parts, 1) == digest), F.lit(False))
+
+
 def parse_record(text: Column) -> Column:
     """A JSON object's url, owner, readme and stars as VARIANT fields; null when the text isn't just one object.
 
     Of a repeated key the last value counts. Texts of any length are read.
     """
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.when(alone & F.regexp_like(text, F.lit(r"^\s*\{")), F.from_json(text, RECORD))
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\{")) & is_one_value(text), F.from_json(text, RECORD))
 
 
-def parse_records(text: Column) -> Column:
-    """The elements of a JSON array as records like those of `parse_record`; null when the text isn't an array."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, f"array<struct<{RECORD}>>"))
+def array_objects(text: Column) -> Column:
+    """The JSON text of each object in a JSON array, null for its other elements; null when the text isn't just one array.
+
+    In an array with repeated keys, a string that spells an object passes for one.
+    """
+    # As strings, elements keep repeated keys; only as variants can a string be told from the object that it spells.
+    values = F.coalesce(F.from_json(text, "array<variant>"), F.from_json(F.lit("[]"), "array<variant>"))
+    elements = F.arrays_zip(F.from_json(text, "array<string>").alias("text"), values.alias("value"))
+    spelt = lambda x: F.coalesce(json_type(x["value"]) == "STRING", F.lit(False))
+    objects = F.transform(elements, lambda x: F.when(F.startswith(x["text"], F.lit("{")) & ~spelt(x), x["text"]))
+    return F.when(F.json_array_length(text).isNotNull() & is_one_value(text), objects)
 
 
 def json_type(v: Column) -> Column:
@@ -32,47 +46,19 @@ def json_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _field(v: Column, key: str) -> Column:
-    escaped = key.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(v, f"$['{escaped}']", "variant")
-
-
-def string_field(v: Column, key: str) -> Column:
-    """Value of ``key`` when it is a JSON string, else null (exact, case-sensitive key)."""
-    return as_string(_field(v, key))
-
-
 def as_string(f: Column) -> Column:
     return F.when(json_type(f) == "STRING", F.variant_get(f, "$", "string"))
 
 
-def int32_field(v: Column, key: str) -> Column:
-    """Value of ``key`` when it is a JSON integer within 32 bits, else null.
-
-    Quoted numbers, fractions (even ``5.0``), exponents and larger integers are
-    rejected.
-    """
-    return as_int32(_field(v, key))
-
-
 def as_int32(f: Column) -> Column:
+    """The value when it is a JSON integer within 32 bits, else null: no quoted number, fraction (even 5.0) or exponent."""
     return F.when(json_type(f) == "BIGINT", F.try_variant_get(f, "$", "int"))
 
 
-def int64_field(v: Column, key: str) -> Column:
-    """Value of ``key`` when it is a JSON integer within 64 bits, else null."""
-    return as_int64(_field(v, key))
-
-
 def as_int64(f: Column) -> Column:
     return F.when(json_type(f) == "BIGINT", F.variant_get(f, "$", "bigint"))
 
 
-def array_elements(text: Column) -> Column:
-    """Elements of a JSON array as ``array<variant>``; null when the text isn't an array."""
-    return F.when(F.json_array_length(text).isNotNull(), F.from_json(text, "array<variant>"))
-
-
 def object_keys(text: Column) -> Column:
     """Distinct top-level keys of a JSON object, sorted by code point."""
     return F.array_sort(F.array_distinct(F.json_object_keys(text)))

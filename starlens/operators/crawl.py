@@ -18,14 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.functions.codec import decode_base64_text
-from starlens.functions.jsonfields import as_int32, as_string, parse_records
+from starlens.functions.jsonfields import RECORD, array_objects, as_int32, as_string
 from starlens.functions.text import clean_readme
 from starlens.functions.urls import DEFAULT_HOSTS, ForgeHosts, first_link_target, readme_api_url, web_url
 from starlens.sources.catalog import latest_per_key
 
-LISTING_PAGE = "array<struct<url:string,owner:struct<login:string>>>"
-TRENDING_PAGE = "array<struct<url:string,author:string,stars:int>>"
-STARRED_PAGE = "array<struct<url:string,stargazers_count:double>>"
+LISTING_ITEM = "url string, owner struct<login:string>"
+TRENDING_ITEM = "url string, author string, stars int"
+STARRED_ITEM = "url string, stargazers_count double"
 README_PAYLOAD = (
     "struct<name:string,path:string,sha:string,size:bigint,url:string,html_url:string,"
     "git_url:string,download_url:string,type:string,content:string,encoding:string,"
@@ -41,9 +41,14 @@ def ok_responses(responses: DataFrame, kind: str) -> DataFrame:
     return responses.where((F.col("kind") == kind) & (F.col("status") == 200))
 
 
-def page_items(schema) -> F.Column:
-    """Elements of a page's body; null when it isn't a JSON array (an object is no page of one element)."""
-    return F.when(F.json_array_length("body").isNotNull(), F.from_json("body", schema))
+def page_items(pages: DataFrame, columns: list[str], schema: str, most: int | None = None) -> DataFrame:
+    """One row per element of each page's JSON array (its first ``most``): columns, pos, item.
+
+    An element that isn't an object has no fields; a body that isn't an array gives no rows.
+    """
+    items = pages.select(*columns, F.posexplode(array_objects(F.col("body"))).alias("pos", "item"))
+    items = items if most is None else items.where(F.col("pos") < most)
+    return items.select(*columns, F.col("pos").cast("int").alias("pos"), F.from_json("item", schema).alias("item"))
 
 
 def listing_repos(responses: DataFrame, pages: int = DEFAULT_PAGES) -> DataFrame:
@@ -53,12 +58,9 @@ def listing_repos(responses: DataFrame, pages: int = DEFAULT_PAGES) -> DataFrame
     pages are kept; copies of one stored response count once.
     """
     pages_df = ok_responses(responses, "listing").where(F.col("page_no") < pages)
-    items = pages_df.select(
-        "response_id", "crawl_id", "page_no",
-        F.posexplode(page_items(LISTING_PAGE)).alias("pos", "item"),
-    )
+    items = page_items(pages_df, ["response_id", "crawl_id", "page_no"], LISTING_ITEM)
     flat = items.select(
-        "response_id", "crawl_id", "page_no", F.col("pos").cast("int").alias("pos"),
+        "response_id", "crawl_id", "page_no", "pos",
         F.col("item.url").alias("url"), F.col("item.owner.login").alias("owner"),
     )
     return flat.distinct()
@@ -71,11 +73,9 @@ def trending_repos(responses: DataFrame) -> DataFrame:
     fractional value does not parse under the declared integer type).
     Columns: response_id, pos, url, owner, stars.
     """
-    items = ok_responses(responses, "trending").select(
-        "response_id", F.posexplode(page_items(TRENDING_PAGE)).alias("pos", "item")
-    )
+    items = page_items(ok_responses(responses, "trending"), ["response_id"], TRENDING_ITEM)
     flat = items.select(
-        "response_id", F.col("pos").cast("int").alias("pos"), F.col("item.url").alias("url"),
+        "response_id", "pos", F.col("item.url").alias("url"),
         F.col("item.author").alias("owner"), F.col("item.stars").alias("stars"),
     )
     return flat.distinct()
@@ -89,12 +89,10 @@ def starred_repos(responses: DataFrame, cap: int = STARRED_CAP, hosts: ForgeHost
     Columns: response_id, pos, url, owner, stars, api_url.
     """
     pages_df = ok_responses(responses, "starred").where(F.col("page_no") == 0)
-    items = pages_df.select(
-        "response_id", "user_name", F.posexplode(page_items(STARRED_PAGE)).alias("pos", "item")
-    ).where(F.col("pos") < cap)
+    items = page_items(pages_df, ["response_id", "user_name"], STARRED_ITEM, cap)
     flat = items.select(
         "response_id",
-        F.col("pos").cast("int").alias("pos"),
+        "pos",
         web_url(F.col("item.url"), hosts).alias("url"),
         F.col("user_name").alias("owner"),
         F.col("item.stargazers_count").try_cast("int").alias("stars"),
@@ -205,12 +203,10 @@ def dump_records(dumps: DataFrame) -> tuple[DataFrame, DataFrame]:
     integer (else 0). Returns (records, quarantined dumps).
     Records: dump_id, pos, url, owner, readme, stars.
     """
-    parsed = dumps.select("dump_id", "dump_date", "file_name", parse_records(F.col("body")).alias("items"))
-    quarantined = parsed.where(F.col("items").isNull()).select("dump_id", "dump_date", "file_name")
-    items = parsed.select("dump_id", F.posexplode("items").alias("pos", "item"))
-    records = items.select(
+    quarantined = dumps.where(array_objects(F.col("body")).isNull()).select("dump_id", "dump_date", "file_name")
+    records = page_items(dumps, ["dump_id"], RECORD).select(
         "dump_id",
-        F.col("pos").cast("int").alias("pos"),
+        "pos",
         F.coalesce(as_string(F.col("item.url")), F.lit("")).alias("url"),
         F.coalesce(as_string(F.col("item.owner")), F.lit("")).alias("owner"),
         F.coalesce(as_string(F.col("item.readme")), F.lit("")).alias("readme"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.functions.jsonfields import array_elements, int64_field, string_field
+from starlens.functions.jsonfields import RECORD, array_objects, as_int64, as_string
 from starlens.functions.text import clean_readme, clean_readme_joined
 from starlens.functions.urls import readme_api_url, repo_name, web_url
 from starlens.operators import crawl
@@ -151,20 +151,17 @@ def scan_daily_dumps_inferred(spark: SparkSession, base_dir: str) -> DataFrame:
     it. url, owner, readme and stars come first; other keys found in the data
     follow as nullable columns. Absent or null fields stay null.
     """
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # else one repeated key makes a whole dump unreadable
     dumps = read_table(spark, base_dir, "daily_dumps").select("dump_id", "body")
-    items = dumps.select(
-        "dump_id", F.posexplode(array_elements(F.col("body"))).alias("pos", "item")
-    )
+    items = dumps.select("dump_id", F.posexplode(array_objects(F.col("body"))).alias("pos", "text"))
+    # An element with a repeated key is no variant: its other keys stay null, its record is read by itself.
+    items = items.select("dump_id", "pos", F.try_parse_json("text").alias("item"), F.from_json("text", RECORD).alias("record"))
     inferred = items.agg(F.schema_of_variant_agg("item").alias("s")).first()
-    extra = _extra_fields(inferred["s"] if inferred else None, ["url", "owner", "readme", "stars"])
+    extra = _extra_fields(inferred["s"] if inferred else None, ["dump_id", "pos", "url", "owner", "readme", "stars"])
     cols = [
         "dump_id",
         F.col("pos").cast("int").alias("pos"),
-        string_field(F.col("item"), "url").alias("url"),
-        string_field(F.col("item"), "owner").alias("owner"),
-        string_field(F.col("item"), "readme").alias("readme"),
-        int64_field(F.col("item"), "stars").alias("stars"),
+        *(as_string(F.col(f"record.{name}")).alias(name) for name in ("url", "owner", "readme")),
+        as_int64(F.col("record.stars")).alias("stars"),
     ]
     for name, dtype in extra:
         escaped = name.replace("'", "\\'")

@@ -3,15 +3,17 @@
 from pyspark.sql import functions as F
 
 from starlens.operators import collaborative as cf
-from starlens.operators.crawl import dump_records, listing_repos
+from starlens.operators.crawl import dump_records, listing_repos, starred_repos, trending_repos
 from starlens.operators.messages import parse_repo_message
+from starlens.plans.ingest import scan_daily_dumps_inferred
 
 
 def test_messages_with_repeated_keys_count_and_others_do_not(spark):
     good = '{"url": "u", "owner": "o", "readme": "some text", "stars": 3, "x": 1, "x": 2}'
-    rows = [(good,), (good + " tail",), (f"[{good}]",), (good[:-1],), (good.replace("3", '"3"'),), (None,)]
+    rows = [(good,), (good + " tail",), (f"[{good}]",), (good[:-1],), (good.replace("3", '"3"'),), (None,),
+            (good + " ] tail",), (good + ", 5 ] tail",), (good + ',"x":{}',), (" " + good + " ",)]
     got = spark.createDataFrame(rows, "value string").select(parse_repo_message(F.col("value")).alias("r")).collect()
-    assert [row.r is not None for row in got] == [True, False, False, False, False, False]
+    assert [row.r is not None for row in got] == [True] + [False] * 8 + [True]
 
 
 def test_one_repeated_key_keeps_the_dump(spark):
@@ -22,6 +24,32 @@ def test_one_repeated_key_keeps_the_dump(spark):
     assert [r.dump_id for r in bad.collect()] == [2]
 
 
+def test_elements_that_are_no_objects_leave_the_others_alone(spark):
+    bodies = [
+        '[{"url": "a", "owner": {"login": "o"}, "author": "o", "stars": 7, "stargazers_count": 7.9}, 5, "x", null, ["y"]]',
+        '["{\\"url\\": \\"spelt\\"}", {"url": "c"}]', '[{"url": "a"}] tail', "[]", "5", "",
+    ]
+    expected = [(0, pos, url) for pos, url in enumerate(["a", None, None, None, None])] + [(1, 0, None), (1, 1, "c")]
+    rows = [(k, 1, kind, 200, 0, "u", body) for kind in ("listing", "trending", "starred") for k, body in enumerate(bodies)]
+    pages = spark.createDataFrame(rows, "response_id long, crawl_id long, kind string, status int, page_no int, user_name string, body string")
+    for found in (listing_repos(pages), trending_repos(pages), starred_repos(pages)):
+        assert sorted(((r.response_id, r.pos, r.url) for r in found.collect()), key=str) == sorted(expected, key=str)
+    assert [r.stars for r in trending_repos(pages).where("url = 'a'").collect()] == [7] == [r.stars for r in starred_repos(pages).where("url = 'a'").collect()]
+    dumps = spark.createDataFrame([(k, None, "f", body) for k, body in enumerate(bodies)], "dump_id long, dump_date date, file_name string, body string")
+    records, bad = dump_records(dumps)
+    assert sorted((r.dump_id, r.pos, r.url) for r in records.collect()) == sorted((k, pos, url or "") for k, pos, url in expected)
+    assert sorted(r.dump_id for r in bad.collect()) == [2, 4, 5]
+
+
+def test_inferred_keys_may_be_named_like_the_position(spark, tmp_path):
+    body = '[{"url": "a", "pos": 3, "dump_id": 4, "Lang": "x"}, 5, {"url": "b", "url": "c", "stars": 2}]'
+    spark.createDataFrame([(1, body)], "dump_id long, body string").write.parquet(f"{tmp_path}/daily_dumps.parquet")
+    found = scan_daily_dumps_inferred(spark, str(tmp_path))
+    found.write.parquet(f"{tmp_path}/out")
+    assert found.columns == ["dump_id", "pos", "url", "owner", "readme", "stars", "Lang"]
+    assert [(r.pos, r.url, r.stars, r.Lang) for r in found.orderBy("pos").collect()] == [(0, "a", None, "x"), (1, None, None, None), (2, "c", 2, None)]
+
+
 def test_an_object_is_no_listing_page(spark):
     rows = [(1, 1, "listing", 200, 0, '{"message": "ok"}'), (2, 1, "listing", 200, 1, '[{"url": "u", "owner": {"login": "o"}}]')]
     pages = spark.createDataFrame(rows, "response_id long, crawl_id long, kind string, status int, page_no int, body string")
