@@ -10,10 +10,10 @@ from starlens.functions.text import clean_readme, clean_readme_joined
 from starlens.functions.urls import readme_api_url, repo_name, web_url
 from starlens.operators import crawl
 from starlens.operators.messages import DAILY_TOPIC, STARRED_TOPIC
-from starlens.session import run_folder
-from starlens.sources.files import read_json_snapshot, write_json_snapshot
+from starlens.session import fixed_place
+from starlens.sources.files import REPO_RECORD, read_json_snapshot, write_json_snapshot
 from starlens.sources.tables import read_table
-from starlens.sources.topics import publish_topic, read_topic
+from starlens.sources.topics import publish_derived
 
 CORPUS_SCHEMA = "url string, owner string, readme string"
 
@@ -75,40 +75,46 @@ def repo_url_forms(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def ingest_training_corpus(spark: SparkSession, base_dir: str, pages: int = crawl.DEFAULT_PAGES) -> DataFrame:
+def ingest_training_corpus(
+    spark: SparkSession, base_dir: str, pages: int = crawl.DEFAULT_PAGES, place: str | None = None
+) -> DataFrame:
     """Build the training corpus from listing pages and README responses.
 
-    Listed repositories get their cleaned README; the result replaces a JSON
-    Lines snapshot, which is read back and returned (url, owner, readme).
+    Listed repositories get their cleaned README; the result replaces the JSON
+    Lines snapshot at ``place`` (the data folder's fixed one by default), which is read back and returned (url, owner, readme).
     """
     resp = responses(spark, base_dir)
     listed = crawl.listing_repos(resp, pages).select("url", "owner")
     corpus = crawl.attach_readme(listed, resp).select("url", "owner", "readme")
-    path = f"{run_folder(spark, 'training-corpus')}/corpus"
-    write_json_snapshot(corpus, path)
-    return read_json_snapshot(spark, path, CORPUS_SCHEMA)
+    place = place or fixed_place(spark, base_dir, "training-corpus")
+    write_json_snapshot(corpus, place)
+    return read_json_snapshot(spark, place, CORPUS_SCHEMA)
 
 
-def _publish_and_read(spark: SparkSession, df: DataFrame, topic: str, job: str) -> DataFrame:
-    sink = f"{run_folder(spark, job)}/topics"
-    publish_topic(df, topic, sink)
-    return read_topic(spark, sink, topic)
+def _publish(repos: DataFrame, source: str, topic: str, sink: str) -> DataFrame:
+    """Publish repositories (``source``, pos, ts, url, owner, readme, stars) and return what the topic then holds of them."""
+    value = crawl.encode_message(F.col("url"), F.col("owner"), F.col("readme"), F.col("stars"))
+    sent = publish_derived(repos.select(F.col(source).alias("source_id"), "pos", "ts", "url", "owner", value.alias("value")), topic, sink)
+    sent = sent.withColumn("record", F.from_json("value", REPO_RECORD))
+    return sent.select(F.col("source_id").alias(source), "pos", "topic", "url", "owner", "record.readme", "record.stars", "value")
 
 
-def ingest_daily_trending(spark: SparkSession, base_dir: str) -> DataFrame:
+def _with_fetch_time(repos: DataFrame, resp: DataFrame) -> DataFrame:
+    return repos.join(resp.select("response_id", F.col("fetched_at").alias("ts")).distinct(), "response_id")
+
+
+def ingest_daily_trending(spark: SparkSession, base_dir: str, topics: str | None = None) -> DataFrame:
     """Enrich trending repositories with cleaned READMEs and publish them on ``daily-repos``."""
     resp = responses(spark, base_dir)
     trending = crawl.trending_repos(resp).withColumn("stars", F.coalesce(F.col("stars"), F.lit(0)))
-    enriched = crawl.attach_readme(trending, resp)
-    messages = enriched.select(
-        "url", "owner", "readme", "stars",
-        crawl.encode_message(F.col("url"), F.col("owner"), F.col("readme"), F.col("stars")).alias("value"),
-    )
-    published = _publish_and_read(spark, messages, DAILY_TOPIC, "daily-trending")
+    enriched = crawl.attach_readme(_with_fetch_time(trending, resp), resp)
+    published = _publish(enriched, "response_id", DAILY_TOPIC, topics or fixed_place(spark, base_dir, "topics"))
     return published.select("topic", "url", "owner", "readme", "stars", "value")
 
 
-def publish_user_stars(spark: SparkSession, base_dir: str, cap: int = crawl.STARRED_CAP) -> DataFrame:
+def publish_user_stars(
+    spark: SparkSession, base_dir: str, cap: int = crawl.STARRED_CAP, topics: str | None = None
+) -> DataFrame:
     """Publish up to ``cap`` starred repositories per fetch, owned by the starring user, on ``user-starred-repos``.
 
     A star without any README response is published with an empty README; one
@@ -116,13 +122,9 @@ def publish_user_stars(spark: SparkSession, base_dir: str, cap: int = crawl.STAR
     """
     resp = responses(spark, base_dir)
     stars = crawl.starred_repos(resp, cap).withColumn("stars", F.coalesce(F.col("stars"), F.lit(0)))
-    enriched = crawl.attach_readme(stars, resp, url_col="api_url", keep_missing=True)
-    messages = enriched.select(
-        "response_id", "pos", F.col("owner").alias("user_name"), "url", "owner", "readme", "stars",
-        crawl.encode_message(F.col("url"), F.col("owner"), F.col("readme"), F.col("stars")).alias("value"),
-    )
-    published = _publish_and_read(spark, messages, STARRED_TOPIC, "user-stars")
-    return published.select("response_id", "pos", "user_name", "topic", "url", "owner", "readme", "stars", "value")
+    enriched = crawl.attach_readme(_with_fetch_time(stars, resp), resp, url_col="api_url", keep_missing=True)
+    published = _publish(enriched, "response_id", STARRED_TOPIC, topics or fixed_place(spark, base_dir, "topics"))
+    return published.select("response_id", "pos", F.col("owner").alias("user_name"), "topic", "url", "owner", "readme", "stars", "value")
 
 
 def publish_daily_dumps(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -132,14 +134,9 @@ def publish_daily_dumps(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     dumps = read_table(spark, base_dir, "daily_dumps").select("dump_id", "dump_date", "file_name", "body")
     records, quarantined = crawl.dump_records(dumps)
-    folder = run_folder(spark, "daily-dumps")
-    quarantined.write.mode("append").parquet(f"{folder}/quarantine")
-    messages = records.withColumn(
-        "value", crawl.encode_message(F.col("url"), F.col("owner"), F.col("readme"), F.col("stars"))
-    )
-    sink = f"{folder}/topics"
-    publish_topic(messages, DAILY_TOPIC, sink)
-    published = read_topic(spark, sink, DAILY_TOPIC)
+    quarantined.write.mode("append").parquet(fixed_place(spark, base_dir, "dump-quarantine"))
+    dated = records.join(dumps.select("dump_id", F.col("dump_date").cast("timestamp").alias("ts")), "dump_id")
+    published = _publish(dated, "dump_id", DAILY_TOPIC, fixed_place(spark, base_dir, "topics"))
     return published.select("dump_id", "pos", "topic", "url", "owner", "readme", "stars", "value")
 
 

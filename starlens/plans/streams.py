@@ -15,20 +15,26 @@ from pyspark.ml.recommendation import ALSModel
 from starlens.operators import collaborative as cf
 from starlens.operators import recommend as rec
 from starlens.operators.embeddings import fit_word2vec, nearest_words, sentences
-from starlens.operators.labelling import Labeller, fit_labeller
+from starlens.operators.labelling import Labeller, fit_labeller, valid_repos
 from starlens.operators.messages import REPO_TOPICS, valid_records
 from starlens.plans.collaborative import fit_experiment, ratings
-from starlens.plans.labelling import load_labeller, valid_corpus, valid_messages
+from starlens.plans import ingest
+from starlens.plans.labelling import load_labeller, message_catalog_state, union_corpus_with_stream, valid_corpus, valid_messages
 from starlens.session import run_folder
 from starlens.sources.tables import read_table
+from starlens.sources.topics import DERIVED_MESSAGE
+from starlens.sources.versions import list_version, new_version
 from starlens.streaming import jobs
-from starlens.streaming.catalog import classify_stream, read_current_catalog, start_catalog_upsert
+from starlens.streaming.catalog import read_current_catalog
+from starlens.streaming.generations import extend_catalog, generation_labeller, start_generation
 from starlens.streaming.implicit import read_implicit_ratings, start_rating_stream
 from starlens.streaming.sinks import batch_writer, run_to_completion
 from starlens.streaming.sources import stream_table, stream_topics
 
 REPO_TOPIC_PATTERN = ".*-repos"
 INFER_INTERVAL = "5 seconds"
+#: Messages from crawled pages: the one of the latest response counts, and of its elements the last.
+RESPONSE_ORDER = ["seq", "pos"]
 
 
 def subscribe_repo_topics(
@@ -52,16 +58,11 @@ def subscribe_repo_topics(
     return out.dropDuplicates(["seq"]).select("seq", "topic", "kafka_partition", "ts", "value")
 
 
-def build_streamed_catalog(spark: SparkSession, base_dir: str, preview_rows: int = 20, refit: bool = False) -> str:
-    """Run the labelling stream over the repository topics; returns the catalog folder."""
-    labeller = load_labeller(spark, base_dir, refit)
-    folder = run_folder(spark, "catalog")
+def build_streamed_catalog(spark: SparkSession, base_dir: str, preview_rows: int = 20, refit: bool = False, catalog: str | None = None) -> str:
+    """Run the labelling stream over the repository topics into a new catalog, or go on with ``catalog``; returns its generation's folder."""
+    catalog = catalog or f"{run_folder(spark, 'catalog')}/catalog"
     messages = stream_topics(spark, base_dir, topics=REPO_TOPICS)
-    query = start_catalog_upsert(
-        classify_stream(messages, labeller), f"{folder}/catalog", f"{folder}/checkpoint", preview_rows
-    )
-    run_to_completion(query)
-    return f"{folder}/catalog"
+    return extend_catalog(messages, catalog, lambda: load_labeller(spark, base_dir, refit), preview_rows=preview_rows)
 
 
 def stream_classify_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -83,6 +84,44 @@ def content_recommendations(spark: SparkSession, base_dir: str, k: int = rec.DEF
     return spark.read.parquet(folder)
 
 
+def crawl_to_suggestions(spark: SparkSession, base_dir: str, place: str | None = None, k: int = rec.DEFAULT_K) -> DataFrame:
+    """From landed crawls to stored suggestion lists, each stage reading what the one before it wrote.
+
+    All stages meet at ``place``, a new folder by default: `corpus` (replaced), `topics` (appended to),
+    `catalog` and `lists`. A later run with the same place keeps the labeller, labels only the
+    messages that are new, and replaces the lists. The message of the latest response wins a url.
+    """
+    place = place or run_folder(spark, "crawl-to-suggestions")
+    corpus = valid_repos(ingest.ingest_training_corpus(spark, base_dir, place=f"{place}/corpus"))
+    ingest.ingest_daily_trending(spark, base_dir, topics=f"{place}/topics")
+    starred = ingest.publish_user_stars(spark, base_dir, topics=f"{place}/topics")
+    messages = spark.readStream.schema(DERIVED_MESSAGE).parquet(f"{place}/topics").withColumnRenamed("source_id", "seq")
+    folder = extend_catalog(messages, f"{place}/catalog", lambda: fit_labeller(corpus), order=RESPONSE_ORDER)
+    catalog = read_current_catalog(spark, folder, RESPONSE_ORDER)
+    lists = rec.suggestion_list(rec.recommend_per_label(catalog, rec.requesting_users(starred.select("user_name")), k=k))
+    version = new_version(f"{place}/lists")
+    lists.write.parquet(version)
+    list_version(spark, f"{place}/lists", version)
+    return spark.read.parquet(version)
+
+
+def relabel_catalog(spark: SparkSession, base_dir: str, catalog: str | None = None) -> DataFrame:
+    """Fit a new labeller on the corpus and all streamed repositories, and label the whole streamed catalog with it.
+
+    ``catalog`` is a catalog of ``build_streamed_catalog``, by default a new one. Returns its rows with the labels of both labellers.
+    """
+    catalog = catalog or f"{run_folder(spark, 'catalog')}/catalog"
+    old = generation_labeller(build_streamed_catalog(spark, base_dir, catalog=catalog))
+    new = fit_labeller(valid_repos(union_corpus_with_stream(spark, base_dir).select("url", "owner", "readme")))
+    records = message_catalog_state(spark, base_dir).select("seq", "url", "owner", "stars", "readme")
+    labelled = new.label(old.label(records).withColumnRenamed("label", "old_label"))
+    folder = f"{run_folder(spark, 'relabelled')}/rows"
+    labelled.select("seq", "url", "owner", "stars", "old_label", "label").write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    start_generation(spark, catalog, new, rows.drop("old_label"))
+    return rows.select("url", "owner", "stars", "old_label", "label")
+
+
 def stream_infer_json(spark: SparkSession, base_dir: str, interval: str = INFER_INTERVAL) -> DataFrame:
     """Every ``interval``, parse new ``daily-repos`` messages as JSON without a declared schema, and print some."""
     folder = run_folder(spark, "infer-json")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starlens.sources.versions import current_version, list_version, new_version
+
 REPO_RECORD = "url string, owner string, readme string, stars int"
 
 
@@ -29,11 +31,14 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
-def write_json_snapshot(df: DataFrame, path: str) -> None:
-    """Replace the JSON Lines snapshot at ``path`` (one object per line, splittable)."""
-    df.write.mode("overwrite").json(path)
+def write_json_snapshot(df: DataFrame, place: str) -> None:
+    """Replace the JSON Lines snapshot of a place (one object per line, splittable) once the new one is complete."""
+    version = new_version(place)
+    df.write.json(version)
+    list_version(df.sparkSession, place, version)
 
 
-def read_json_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.schema(schema).json(path)
+def read_json_snapshot(spark: SparkSession, place: str, schema: str) -> DataFrame:
+    """The snapshot that a place holds now."""
+    return spark.read.schema(schema).json(current_version(spark, place))
 
