@@ -104,15 +104,20 @@ def fit_labeller(
         )
         kmeans_model = kmeans.fit(feats)
         clustered = kmeans_model.transform(feats)
-        indexer = StringIndexer(inputCol="cluster", outputCol="_cluster_index", stringOrderType="alphabetAsc").fit(clustered)
-        nb = NaiveBayes(
-            featuresCol="features", labelCol="_cluster_index", predictionCol="_label_index",
-            rawPredictionCol="_nb_raw", probabilityCol="_nb_probability", smoothing=1.0, modelType="multinomial",
-        ).fit(indexer.transform(clustered))
+        classifier = fit_naive_bayes(clustered, num_features, text_col)
     finally:
         feats.unpersist()
-    clustering = PipelineModel(stages=[*feature_stages(text_col, num_features), kmeans_model])
-    classifier = PipelineModel(
+    return Labeller(PipelineModel(stages=[*feature_stages(text_col, num_features), kmeans_model]), classifier)
+
+
+def fit_naive_bayes(clustered: DataFrame, num_features: int = NUM_FEATURES, text_col: str = "readme") -> PipelineModel:
+    """Multinomial Naive Bayes from ``features`` to ``cluster``; it adds ``label``, a cluster id, to texts."""
+    indexer = StringIndexer(inputCol="cluster", outputCol="_cluster_index", stringOrderType="alphabetAsc").fit(clustered)
+    nb = NaiveBayes(
+        featuresCol="features", labelCol="_cluster_index", predictionCol="_label_index",
+        rawPredictionCol="_nb_raw", probabilityCol="_nb_probability", smoothing=1.0, modelType="multinomial",
+    ).fit(indexer.transform(clustered))
+    return PipelineModel(
         stages=[
             *feature_stages(text_col, num_features),
             nb,
@@ -123,7 +128,12 @@ def fit_labeller(
             ),
         ]
     )
-    return Labeller(clustering, classifier)
+
+
+def split_by_text(rows: DataFrame, test_share: float = 0.2, seed: int = 1, text_col: str = "readme") -> DataFrame:
+    """Add ``side`` ('train' or 'test'), drawn for each distinct text, so that no text is on both sides."""
+    draw = F.pmod(F.xxhash64(F.lit(seed), F.col(text_col)), F.lit(1 << 30)) / (1 << 30)
+    return rows.withColumn("side", F.when(draw < test_share, "test").otherwise("train"))
 
 
 def centroid_table(spark, clustering: PipelineModel) -> DataFrame:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import recommend as rec
+from starlens.operators.requests import answer_requests, request_stars
+from starlens.session import run_folder
 from starlens.sources.catalog import current_catalog as resolve_catalog
 from starlens.sources.tables import read_table
 
@@ -59,6 +61,16 @@ def suggestion_list(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K)
     return rec.suggestion_list(recs)
 
 
+def answer_star_requests(spark: SparkSession, base_dir: str, k: int = rec.DEFAULT_K) -> DataFrame:
+    """Suggestions for every request from the stars fetched for it, stored for the web page and returned."""
+    pages = read_table(spark, base_dir, "request_stars").select("fetch_id", "request_id", "page_no", "status", "fetched_at", "body")
+    folder = run_folder(spark, "answers")
+    request_stars(pages).write.parquet(f"{folder}/stars")
+    requests = read_table(spark, base_dir, "star_requests").select("request_id", "user_name")
+    answer_requests(requests, spark.read.parquet(f"{folder}/stars"), load_catalog(spark, base_dir), k).write.parquet(f"{folder}/suggestions")
+    return spark.read.parquet(f"{folder}/suggestions")
+
+
 def recommend_wide(spark: SparkSession, base_dir: str, k: int = rec.WIDE_K) -> DataFrame:
     """Wide variant: up to ``k`` candidates of other owners per profile label, by url, without stars."""
     recs = rec.recommend_per_label(
@@ -282,3 +294,28 @@ SELECT url, count(*) AS n_writes,
        arg_min(label, seq) AS first_label, arg_max(label, seq) AS current_label
 FROM ordered GROUP BY url
 """
+
+ANSWER_STAR_REQUESTS_SQL = f"""
+WITH {_CATALOG_CTE.strip().rstrip(",")},
+pages AS (
+  SELECT DISTINCT ON (request_id, page_no) request_id, CASE WHEN json_valid(body) THEN body END AS body
+  FROM request_stars WHERE status = 200 ORDER BY request_id, page_no, fetched_at DESC, fetch_id DESC
+),
+items AS (
+  SELECT request_id, unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS item FROM pages WHERE json_type(body) = 'ARRAY'
+),
+starred AS (
+  SELECT DISTINCT request_id,
+         replace(json_extract_string(item, '$.url'), 'https://api.gitforge.example/repos', 'https://gitforge.example') AS url
+  FROM items WHERE json_type(item, '$.url') = 'VARCHAR'
+),
+request_labels AS (SELECT DISTINCT request_id, label FROM starred JOIN cat USING (url)),
+offered AS (
+  SELECT p.request_id, p.label, c.url, c.owner, c.stars,
+         row_number() OVER (PARTITION BY p.request_id, p.label ORDER BY c.stars DESC, c.url) AS rnk
+  FROM request_labels p JOIN star_requests r USING (request_id) JOIN cat c USING (label)
+  ANTI JOIN starred s ON s.request_id = p.request_id AND s.url = c.url
+  WHERE c.owner_key <> lower(trim(r.user_name))
+)
+SELECT request_id, label, CAST(rnk AS INTEGER) AS rnk, url, owner, stars FROM offered WHERE rnk <= 5
+"""

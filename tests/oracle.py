@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = [
     "api_responses", "repo_messages", "corpus_repos", "catalog_log", "star_requests",
-    "rating_lines", "posts", "daily_dumps", "tracked_keywords",
+    "rating_lines", "posts", "daily_dumps", "tracked_keywords", "request_stars",
 ]
 
 

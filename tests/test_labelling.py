@@ -88,3 +88,21 @@ def test_index_labels_order(spark):
     rows = plans.index_labels(spark, data_dir(BASE)).collect()
     ordered = sorted(rows, key=lambda r: (-r.n, str(r.label)))
     assert [r.label_index for r in ordered] == list(range(len(rows)))
+
+
+def test_classifiers_are_compared_on_unseen_readmes(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(plans, "run_folder", lambda spark, job: str(tmp_path / job))
+    found = {row.classifier: row for row in plans.compare_classifiers(spark, data_dir(BASE)).collect()}
+    rows = spark.read.parquet(str(tmp_path / "classifiers" / "rows")).select("side", "readme", "cluster").collect()
+    sides = {side: [row for row in rows if row.side == side] for side in ("train", "test")}
+    assert not {row.readme for row in sides["train"]} & {row.readme for row in sides["test"]}
+    counts = Counter(row.cluster for row in sides["train"])
+    majority = min(counts, key=lambda cluster: (-counts[cluster], cluster))
+    scored = spark.read.parquet(str(tmp_path / "classifiers" / "predictions")).collect()
+    assert sorted(row.readme for row in scored) == sorted(row.readme for row in sides["test"])
+    for name in ("naive_bayes", "perceptron"):
+        row = found.pop(name)
+        assert (row.n_train, row.n_test) == (len(sides["train"]), len(scored))
+        assert row.accuracy == pytest.approx(sum(x[name] == x.cluster for x in scored) / len(scored))
+        assert row.majority_share == pytest.approx(sum(x.cluster == majority for x in scored) / len(scored))
+    assert not found
