@@ -42,12 +42,11 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     has none; repeated rows have the same, and add no evidence about terms.
     Columns named like the new one are replaced.
     """
-    terms = disclosing_terms(docs, disclosure, contexts)
-    found = without(docs, ["spans"]).withColumn("_key", text_key()).join(terms, "_key", "left")
+    found = add_terms(without(docs, ["spans"]), disclosing_terms(docs, disclosure, contexts))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     term = F.when(F.col("_terms").isNotNull(), places("term", pattern, len(PATTERNS)))
     spans = F.concat(F.transform(values(), lambda x: x.dropFields("value")), F.coalesce(F.transform(term, lambda x: x.dropFields("value")), F.array()))
-    return without(found.withColumn("spans", F.array_sort(spans)), ["_key", "_terms"])
+    return without(found.withColumn("spans", F.array_sort(spans)), ["_terms"])
 
 
 def generalise(docs: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def values() -> Column:
 
 
 def disclosing_terms(docs: DataFrame, disclosure: float, contexts: int) -> DataFrame:
-    """`_key` and `_terms` of the texts that hold terms which disclose a protected value."""
+    """`term`: the terms that disclose a protected value."""
     texts = docs.where("text != ''").select(text_key().alias("_key"), "text")
     near = texts.select("_key", "text", F.explode(values()).alias("x")).select(
         "_key", "x.value",
@@ -107,19 +106,37 @@ def disclosing_terms(docs: DataFrame, disclosure: float, contexts: int) -> DataF
     # A term is in at least as many texts as have it close to a value; that alone rules out most common words.
     least = terms.groupBy("term").agg(F.count_distinct("_key").alias("n_near"))
     pairs = pairs.join(least, "term").where(discloses(F.col("n_near"))).checkpoint()
+    held = held_words(pairs)
+    if held is None:
+        return pairs.select("term")
+    # Each task counts the texts of its terms in a sketch, so pairs of text and term never move.
+    counts = texts.select("_key", F.explode(held).alias("term")).groupBy("term").agg(F.approx_count_distinct("_key", 0.02).alias("n_term"))
+    return pairs.join(counts, "term").where(discloses(F.greatest("n_term", "n_near"))).select("term").distinct().checkpoint()
+
+
+def add_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
+    """Documents with `_terms`, those of the terms that their text holds, or null. Only texts that may hold one are shuffled."""
+    held, none = held_words(terms), F.lit(None).cast("array<string>")
+    if held is None:
+        return docs.withColumn("_terms", none)
+    maybe = F.coalesce(F.size(held) > 0, F.lit(False))
+    holders = docs.where(maybe).withColumn("_key", text_key())
+    found = holders.select("_key", F.explode(held).alias("term")).join(terms, "term", "left_semi")
+    found = found.groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
+    return docs.where(~maybe).withColumn("_terms", none).unionByName(holders.join(found, "_key", "left").drop("_key"))
+
+
+def held_words(terms: DataFrame) -> Column | None:
+    """Words of `text` that may be among the terms, by a filter of bounded size; None if there are no terms."""
     bits = bytearray(FILTER_BITS // 8)
-    for part, found in bitmap_parts(pairs.select(F.xxhash64("term").alias("h")).distinct(), "h", FILTER_BITS).collect():
+    for part, found in bitmap_parts(terms.select(F.xxhash64("term").alias("h")).distinct(), "h", FILTER_BITS).collect():
         bits[(part - 1) * PART_BITS // 8 : part * PART_BITS // 8] = found
-    holders = texts.limit(0).select("_key", F.lit("").alias("term"))
-    if any(bits):
-        longs = [int.from_bytes(bits[k : k + 8], "little", signed=True) for k in range(0, len(bits), 8)]
-        table = F.from_json(F.lit(str(longs)), "array<bigint>")
-        place = lambda w: F.pmod(F.xxhash64(w), F.lit(FILTER_BITS)).cast("int")
-        held = F.filter(words(F.col("text")), lambda w: F.getbit(F.get(table, F.shiftright(place(w), 6)), place(w).bitwiseAND(63)) == 1)
-        holders = texts.select("_key", F.explode(held).alias("term")).join(pairs.select("term").distinct(), "term", "left_semi").distinct().checkpoint()
-    counts = holders.groupBy("term").agg(F.count("*").alias("n_term"))
-    disclosing = pairs.join(counts, "term").where(discloses(F.greatest("n_term", "n_near"))).select("term").distinct()
-    return holders.join(disclosing, "term", "left_semi").groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
+    if not any(bits):
+        return None
+    longs = [int.from_bytes(bits[k : k + 8], "little", signed=True) for k in range(0, len(bits), 8)]
+    table = F.from_json(F.lit(str(longs)), "array<bigint>")
+    place = lambda w: F.pmod(F.xxhash64(w), F.lit(FILTER_BITS)).cast("int")
+    return F.filter(words(F.col("text")), lambda w: F.getbit(F.get(table, F.shiftright(place(w), 6)), place(w).bitwiseAND(63)) == 1)
 
 
 def words(text: Column) -> Column:
