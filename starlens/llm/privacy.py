@@ -29,8 +29,9 @@ CONTEXTS = 3
 #: Characters on either side of a value that count as its context.
 REACH = 100
 #: Bits of the filter that finds texts with candidate terms; false hits are joined away.
-FILTER_BITS = 8 * PART_BITS
+FILTER_BITS = 128 * PART_BITS
 WORD = r"[^\p{L}]+"
+PLACES = "array<struct<start:int,rank:int,end:int,kind:string,value:string>>"
 
 
 def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
@@ -42,11 +43,10 @@ def find_personal_data(docs: DataFrame, disclosure: float = DISCLOSURE, contexts
     has none; repeated rows have the same, and add no evidence about terms.
     Columns named like the new one are replaced.
     """
-    found = add_terms(without(docs, ["spans"]), disclosing_terms(docs, disclosure, contexts))
-    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    term = F.when(F.col("_terms").isNotNull(), places("term", pattern, len(PATTERNS)))
-    spans = F.concat(F.transform(values(), lambda x: x.dropFields("value")), F.coalesce(F.transform(term, lambda x: x.dropFields("value")), F.array()))
-    return without(found.withColumn("spans", F.array_sort(spans)), ["_terms"])
+    found = without(docs, ["spans"]).withColumn("_values", values())
+    found = add_terms(found, disclosing_terms(docs, disclosure, contexts))
+    spans = F.transform(F.concat("_values", "_terms"), lambda x: x.dropFields("value"))
+    return found.withColumn("spans", F.array_sort(spans)).drop("_values", "_terms")
 
 
 def generalise(docs: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def generalise(docs: DataFrame) -> DataFrame:
 def places(kind: str, pattern: Column, rank: int) -> Column:
     """All matches of a pattern in `text`, from the lengths of the matches and of what lies between them."""
     between, matches = F.split("text", pattern, -1), F.regexp_extract_all("text", pattern, F.lit(0))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>").alias("out"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(PLACES).alias("out"))
 
     def step(done: Column, x: Column) -> Column:
         begin = done.at + F.length(x["0"])
@@ -82,7 +82,7 @@ def values() -> Column:
         "card": lambda x: F.length(digits(x)).between(12, 19) & F.call_function("luhn_check", digits(x)),
         "phone": lambda x: F.length(digits(x)).between(9, 15),
     }
-    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string,value:string>>")
+    none = F.array().cast(PLACES)
     return F.concat(*(F.coalesce(F.filter(places(kind, F.lit(pattern), rank), rules[kind]), none) for rank, (kind, pattern) in enumerate(PATTERNS.items())))
 
 
@@ -115,15 +115,20 @@ def disclosing_terms(docs: DataFrame, disclosure: float, contexts: int) -> DataF
 
 
 def add_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
-    """Documents with `_terms`, those of the terms that their text holds, or null. Only texts that may hold one are shuffled."""
-    held, none = held_words(terms), F.lit(None).cast("array<string>")
+    """Documents with `_terms`, the places of all terms that their text holds.
+
+    Places of words that may be terms are found before a join tells which are, so that texts needn't be shuffled for them.
+    """
+    held, none = held_words(terms), F.array().cast(PLACES)
     if held is None:
         return docs.withColumn("_terms", none)
-    maybe = F.coalesce(F.size(held) > 0, F.lit(False))
-    holders = docs.where(maybe).withColumn("_key", text_key())
-    found = holders.select("_key", F.explode(held).alias("term")).join(terms, "term", "left_semi")
-    found = found.groupBy("_key").agg(F.array_sort(F.collect_set("term")).alias("_terms"))
-    return docs.where(~maybe).withColumn("_terms", none).unionByName(holders.join(found, "_key", "left").drop("_key"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(held, "|"), F.lit(r")(?!\p{L})"))
+    found = docs.withColumn("_terms", F.coalesce(F.when(F.size(held) > 0, places("term", pattern, len(PATTERNS))), none)).withColumn("_key", text_key())
+    some = F.size("_terms") > 0
+    holders = found.where(some).select("_key", F.explode(F.array_distinct(F.transform("_terms", lambda x: F.lower(x.value)))).alias("term"))
+    known = holders.join(terms, "term", "left_semi").groupBy("_key").agg(F.collect_set("term").alias("_known"))
+    sure = F.filter("_terms", lambda x: F.array_contains("_known", F.lower(x.value)))
+    return found.join(known, "_key", "left").withColumn("_terms", F.coalesce(sure, none)).drop("_key", "_known")
 
 
 def held_words(terms: DataFrame) -> Column | None:
