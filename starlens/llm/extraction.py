@@ -1,10 +1,11 @@
-"""Extract the main text of web pages with a template learnt for each host.
-
-Pages of one host share a template. The most common page tree of a host serves
-as its reference; simple tree matching aligns every other tree with it. A text
-that stands at the same node on most of the host's different pages is constant and
-belongs to the template; slots whose text varies hold content, unless their
-elements say that they are menus, adverts or the like.
+"""Extract the main text of web pages with templates learnt for each host.
+
+Pages of one host share templates, one for each layout: pages whose trees agree near
+the root. The most common page tree of a layout serves as its reference; simple tree
+matching aligns the layout's other trees with it. A text that stands at the same node on
+most of the different pages that have this node is constant and belongs to the template;
+slots whose text varies hold content, unless their elements say that they are menus,
+adverts or the like.
 """
 
 from __future__ import annotations
@@ -18,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.batches import add_columns, gather, stored, without
-from starlens.llm.html import Node, read_page
+from starlens.llm.html import Node, main_blocks, read_page
 
-#: A text is constant if this share of a host's different pages, and so many at least, have it at one node.
+#: A text is constant if this share of a layout's different pages with its node, and so many at least, have it there.
 CONSTANT_SHARE = 0.9
-CONSTANT_PAGES = 10
+CONSTANT_PAGES = 5
+
+#: Trees of one layout have the same nodes down to this depth: the children of the page's body.
+LAYOUT_DEPTH = 3
 
 
 def extract_main_text(pages: DataFrame, constant_share: float = CONSTANT_SHARE, constant_pages: int = CONSTANT_PAGES) -> DataFrame:
@@ -30,75 +34,99 @@ def extract_main_text(pages: DataFrame, constant_share: float = CONSTANT_SHARE,
 
     pages: any columns, `url` and `html` among them. If a page has an article, or
     else a main part, only text in it counts. White space within a block becomes
-    one space. A null or empty page has an empty text; pages without a readable
-    host share a template; repeated rows have the same text and count once in
+    one space. A null or empty page has an empty text, and a null `html` becomes ''; pages without a readable
+    host share templates; layouts of fewer than `constant_pages` pages use the template of their host's most common
+    layout. Repeated rows have the same text and count once in
     learning. Columns named like the new one are replaced.
     """
-    hosted = without(pages, ["text", "_host", "_tree", "_constant"]).withColumn("_host", host()).withColumn("html", F.coalesce("html", F.lit("")))
-    found = stored(gather(hosted.select("_host", "html"), "_host string, tree string, page bigint, nodes array<int>, texts array<bigint>", outlines, "html"), "page-outlines")
-    trees = found.groupBy("_host", "tree").count().groupBy("_host").agg(F.max_by("tree", F.struct("count", "tree")).alias("_tree"))
+    hosted = without(pages, ["text", "_host", "_templates"]).withColumn("_host", host()).withColumn("html", F.coalesce("html", F.lit("")))
+    found = stored(gather(hosted.select("_host", "html"), "_host string, layout bigint, tree string, page bigint, nodes array<int>, texts array<bigint>", outlines, "html"), "page-outlines")
     different = found.dropDuplicates(["_host", "page"])
-    often = different.join(trees, "_host").mapInArrow(aligned_blocks, "_host string, block bigint").groupBy("_host", "block").count()
-    totals = different.groupBy("_host").agg(F.count("*").alias("pages"))
-    fixed = often.where(F.col("count") >= constant_pages).join(totals, "_host").where(F.col("count") >= constant_share * F.col("pages"))
-    learnt = stored(trees.join(fixed.groupBy("_host").agg(F.collect_list("block").alias("_constant")), "_host", "left"), "page-templates")
+    trees = different.groupBy("_host", "layout", "tree").count()
+    layouts = trees.groupBy("_host", "layout").agg(F.sum("count").alias("pages"), F.max_by("tree", F.struct("count", "tree")).alias("tree"))
+    first = F.max(F.struct("pages", "layout", "tree"))
+    common = layouts.groupBy("_host").agg(first.alias("first"), F.collect_list(F.when(F.col("pages") >= constant_pages, F.struct("pages", "layout", "tree"))).alias("others"))
+    references = stored(common.select("_host", F.array_distinct(F.concat(F.array("first"), "others")).alias("_references")), "page-layouts")
+    seen = different.join(references, "_host").mapInArrow(aligned_blocks, "_host string, layout bigint, node int, text bigint").groupBy("_host", "layout", "node", "text").count()
+    often = stored(seen.where(F.col("count") >= constant_pages), "page-texts")
+    present = often.where("text is null").select("_host", "layout", "node", F.col("count").alias("pages"))
+    fixed = often.where("text is not null").join(present, ["_host", "layout", "node"]).where(F.col("count") >= constant_share * F.col("pages"))
+    constant = fixed.groupBy("_host").agg(F.collect_list(F.struct("layout", "node", "text")).alias("constant"))
+    learnt = stored(references.join(constant, "_host", "left").select("_host", F.struct("_references", "constant").alias("_templates")), "page-templates")
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        rows = zip(*(batch.column(name).to_pylist() for name in ("html", "_tree", "_constant")))
-        return [pa.array([main_text(html, tree, frozenset(constant or ())) for html, tree, constant in rows], pa.string())]
+        hosts, templates = batch.column("_host").to_pylist(), batch.column("_templates")
+        known = {}
+        for row, name in enumerate(hosts):
+            if name not in known:
+                known[name] = template(templates[row].as_py())
+        return [pa.array([main_text(html, *known[name]) for html, name in zip(batch.column("html").to_pylist(), hosts)], pa.string())]
 
-    return without(add_columns(hosted.join(learnt, "_host"), "text string", compute, "html", whole=True), ["_host", "_tree", "_constant"])
+    return without(add_columns(hosted.join(learnt, "_host"), "text string", compute, "html", whole=True), ["_host", "_templates"])
 
 
 def host() -> Column:
     return F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def main_text(html: str, reference: str, constant: frozenset[int]) -> str:
+def template(learnt: dict) -> tuple[list[dict], set[tuple[int, int, int]]]:
+    """A host's reference trees, and its constant texts as (layout, node, text)."""
+    return learnt["_references"], {(x["layout"], x["node"], x["text"]) for x in learnt["constant"] or ()}
+
+
+def main_text(html: str, references: list[dict], constant: set[tuple[int, int, int]]) -> str:
     root, blocks = read_page(html)
     if constant:
         tree = outline(root)
-        numbers = block_numbers(tree, [node.number for node, _, _ in blocks], [text_number(text) for _, text, _ in blocks], reference)
-        blocks = [block for block, number in zip(blocks, numbers) if number not in constant]
-    best = max((rank for _, _, rank in blocks), default=0)
-    return "\n".join(text for _, text, rank in blocks if rank == best and rank >= 0)
+        reference = reference_of(layout_of(tree), references)
+        places = align(tree, reference["tree"])
+        blocks = [block for block in blocks if (reference["layout"], places.get(block[0].number), text_number(block[1])) not in constant]
+    return "\n".join(main_blocks(blocks))
+
+
+def layout_of(tree: str) -> int:
+    """A digest of the tree's nodes near the root, without names that the page itself and its body have."""
+    top = [line for line in tree.split("\n") if int(line.partition(" ")[0]) <= LAYOUT_DEPTH]
+    return text_number("\n".join(sorted({line if line.startswith(str(LAYOUT_DEPTH)) else line.partition(".")[0] for line in top})))
+
+
+def reference_of(layout: int, references: list[dict]) -> dict:
+    """The layout's own reference, or that of the host's most common layout."""
+    return next((x for x in references if x["layout"] == layout), references[0])
 
 
 def outlines(slices: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each page's tree, with the node and a digest of each text block."""
+    """Each page's layout and tree, with the node and a digest of each text block."""
     for part in slices:
         rows = []
         for html in part.column("html").to_pylist():
             root, blocks = read_page(html)
             tree = outline(root)
             texts = [text_number(text) for _, text, _ in blocks]
-            rows.append((tree, text_number(str(texts)), [node.number for node, _, _ in blocks], texts))
-        kinds = pa.string(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())
+            rows.append((layout_of(tree), tree, text_number(str(texts)), [node.number for node, _, _ in blocks], texts))
+        kinds = pa.int64(), pa.string(), pa.int64(), pa.list_(pa.int32()), pa.list_(pa.int64())
         columns = [pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)]
-        yield pa.RecordBatch.from_arrays([part.column("_host"), *columns], ["_host", "tree", "page", "nodes", "texts"])
+        yield pa.RecordBatch.from_arrays([part.column("_host"), *columns], ["_host", "layout", "tree", "page", "nodes", "texts"])
 
 
 def aligned_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different block numbers of each page, under its host."""
+    """The different texts of each page by node of its layout's reference, and a null text for each node that has any."""
     for batch in batches:
-        hosts, numbers = [], []
-        for host_name, *page in zip(*(batch.column(c).to_pylist() for c in ("_host", "tree", "nodes", "texts", "_tree"))):
-            found = set(block_numbers(*page)) - {None}
-            hosts += [host_name] * len(found)
-            numbers += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(numbers, pa.int64())], ["_host", "block"])
+        found = []
+        for name, layout, tree, nodes, texts, references in zip(*(batch.column(c).to_pylist() for c in ("_host", "layout", "tree", "nodes", "texts", "_references"))):
+            reference = reference_of(layout, references)
+            places = align(tree, reference["tree"])
+            placed = {(places[node], text) for node, text in zip(nodes, texts) if node in places}
+            found += [(name, reference["layout"], *pair) for pair in placed | {(node, None) for node, _ in placed}]
+        kinds = pa.string(), pa.int64(), pa.int32(), pa.int64()
+        columns = zip(*found) if found else [[]] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds)], ["_host", "layout", "node", "text"])
 
 
 def text_number(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - 2**63
 
 
-def block_numbers(tree: str, nodes: list[int], texts: list[int], reference: str) -> list[int | None]:
-    """A number for each block's text and aligned node; none where the page departs from the template."""
-    places = align(tree, reference)
-    return [(text + places[node] * 0x9E3779B97F4A7C15) % 2**64 - 2**63 if node in places else None for node, text in zip(nodes, texts)]
-
-
 def outline(root: Node) -> str:
     """The tree as text, one node a line with its depth; numbers the nodes in this order."""
     lines, stack = [], [(root, 0)]

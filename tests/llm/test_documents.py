@@ -4,11 +4,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 from starlens.llm import simhash
-from starlens.llm.extraction import extract_main_text
+from starlens.llm.extraction import extract_main_text, main_text
 from starlens.llm.privacy import find_personal_data, generalise
 from starlens.llm.quality import assess_quality, reject_low_quality
 from starlens.llm.templates import clean_template_lines, drop_template_lines
@@ -141,3 +142,36 @@ def test_main_text_without_template(spark):
     assert found[3] == "Title 3\nFirst & bold3 line\nSecond 3"
     assert found[50] == "Head\nBody text" and found[51] == found[52] == "" and found[53] == "a < b < c"
     assert extract_main_text(frame.limit(0)).count() == 0
+
+
+STORY = "<h1>Old stones</h1><p>A stone lay by the river for a long time.</p><p>Then it was gone.</p>"
+
+
+@pytest.mark.parametrize("html", [
+    f"<body><div class='container with-sidebar'><article>{STORY}</article></div><div class=sidebar>Menu</div>",
+    f"<body><div class='search-enabled'>{STORY}</div><div class='search-box'>Find</div>",
+    f"<!DOCTYPE html><html><head><title>Old</title><meta charset=utf-8><body><article>{STORY}</article>",
+    f"<body><article><svg-icon></svg-icon><svg width=1 />{STORY}</article>",
+    f"<body><form id=page><nav>Menu</nav><article>{STORY}</article><footer>End</footer></form>",
+    f"<body><form action=/><div>{STORY}</div></form>",
+    f"<body><article><div class='share-price-story'>{STORY}</div><div class='share-buttons'>Share</div></article>",
+    f"<body><main>{STORY}<article><p>Read this too</p></article></main>",
+    f"<body><main>{STORY}</main><article class=teaser><p>Read this too</p></article>",
+    f"<body><div id='content-sidebar-wrap'><main>{STORY}</main><div class=leftSidebar>Links</div></div>",
+    f"<body><article>{STORY}<form><label>Your address</label></form></article><section class=related><article><h1>More</h1><p>Other news</p></article></section>",
+    f"<body><div class=site-header><h1>Daily Stones</h1></div><div>{STORY}</div><div id=comment-list><article><p>Nice story, I liked it a lot!</p></article></div>",
+])
+def test_main_text_of_unusual_markup(html):
+    assert main_text(html, [], set()) == "Old stones\nA stone lay by the river for a long time.\nThen it was gone."
+
+
+def test_templates_of_layouts_and_small_hosts(spark):
+    # Notices stand in elements without telling names, so that only the template can tell.
+    one = lambda k: f"<body class=p{k}><div id=top>Daily Stones</div><div id=text><p>Story {chr(65 + k)}</p><p>Made by hand</p></div>"
+    two = lambda k: f"<body><table><tr><td>Stones at night<tr><td>Tale {chr(65 + k)}</table><div>Call us at noon</div>"
+    pages = [(k, "https://two.example/" + str(k), one(k) if k < 12 else two(k)) for k in range(20)]
+    pages += [(100 + k, "https://small.example/" + str(k), one(k)) for k in range(9)] + [(200, "https://tiny.example/", one(0))]
+    found = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    assert all(found[k] == (f"Story {chr(65 + k)}" if k < 12 else f"Tale {chr(65 + k)}") for k in range(20))
+    assert all(found[100 + k] == f"Story {chr(65 + k)}" for k in range(9))
+    assert found[200] == "Daily Stones\nStory A\nMade by hand"
