@@ -22,6 +22,7 @@ from starlens.functions.jsonfields import RECORD, array_objects, as_int32, as_st
 from starlens.functions.text import clean_readme
 from starlens.functions.urls import DEFAULT_HOSTS, ForgeHosts, first_link_target, readme_api_url, web_url
 from starlens.sources.catalog import latest_per_key
+from starlens.sources.tables import without_copies
 
 LISTING_ITEM = "url string, owner struct<login:string>"
 TRENDING_ITEM = "url string, author string, stars int"
@@ -127,7 +128,7 @@ def readme_payloads(responses: DataFrame) -> DataFrame:
         F.col("p.size").alias("size"), F.col("p.encoding").alias("encoding"),
         decode_base64_text(F.col("p.content")).alias("plaincontent"),
     )
-    return decoded.distinct()
+    return without_copies(decoded, "response_id")
 
 
 def latest_readmes(responses: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -12,6 +13,7 @@ from starlens.sources.files import (
     read_json_snapshot, scan_json_corpus, scan_json_typed, scan_text_lines, write_json_snapshot,
 )
 from starlens.sources.ratings import scan_rating_lines, scan_ratings_csv
+from starlens.sources.tables import without_copies
 from starlens.sources.topics import publish_topic, read_topic
 
 
@@ -70,3 +72,14 @@ def test_boosted_trees_restore_labels(spark):
     model = lab.fit_boosted_trees(df, "cluster", max_iter=3, parallelism=3)
     got = model.transform(df).select("cluster", F.col("predicted_label").cast("int").alias("p")).collect()
     assert all(r.cluster == r.p for r in got)
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 100])
+def test_copies_count_once_and_texts_are_no_shuffle_keys(spark, broadcast_keys):
+    data = [(k, f"text {k}") for k in range(30)] + [(3, "text 3"), (4, "other"), (4, None), (4, None), (None, "a"), (None, "a"), (None, "b")]
+    rows = spark.createDataFrame(data, "id long, text string")
+    found = without_copies(rows, "id", broadcast_keys)
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(set(data), key=repr)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(id" in plan and not re.search(r"hashpartitioning\([^)]*text", plan)
+    assert without_copies(rows.limit(0), "id").count() == 0
