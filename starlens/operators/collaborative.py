@@ -125,10 +125,13 @@ def self_join_mse(model: ALSModel, ratings: DataFrame) -> DataFrame:
 
 
 def _whole_ties(fetch: Callable[[int], DataFrame], n: int) -> DataFrame:
-    """Lists long enough that none ends within a tie with its ``n``-th score."""
+    """Lists long enough that none ends within a tie with its ``n``-th score.
+
+    They are stored in the checkpoint folder, so that all pairs are scored once for the check and the result.
+    """
     m = n + TIE_MARGIN
     while True:
-        lists, scores = fetch(m), F.col("recommendations.rating")
+        lists, scores = fetch(m).checkpoint(), F.col("recommendations.rating")
         if lists.where((F.size(scores) == m) & (F.get(scores, n - 1) == F.get(scores, m - 1))).isEmpty():
             return lists
         m *= 2

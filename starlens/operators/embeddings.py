@@ -1,25 +1,30 @@
 """Word embeddings of README text and the nearest words of every word.
 
-Nearest words are found exactly, by cosine similarity, with a blocked
-self-comparison: words are hashed into ``b`` blocks, every (query block,
-candidate block) pair meets once in a grouped task that multiplies the two
-small blocks of unit vectors and keeps each query word's best ``n``, and the
-per-block bests are merged with a group-limited window. No pair of words ever
-becomes a row, and no task holds more than two blocks.
+Nearest words are found exactly, by cosine similarity, on a grid over the unit
+vectors. A word is compared with the words of its own and the neighbouring cells;
+if its ``n`` best ones are nearer than a cell's side, no other word can be nearer, and
+else it is compared again on a coarser grid. Each comparison multiplies two small blocks of
+unit vectors in a grouped task and keeps each word's best ``n``. No pair of words ever
+becomes a row, and no task holds more than two blocks and their neighbours.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import Word2Vec, Word2VecModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS_PER_BLOCK = 4000
+#: Side of a cell that holds all unit vectors, the side below which cells aren't divided any more, and the step between grids.
+WHOLE, FINEST, COARSER = 4.0, 4.0**-9, 4
+#: The grid lies over so many of a vector's dimensions; words near each other are near in these, too.
+GRID_DIMENSIONS = 3
 NEAREST_SCHEMA = "word string, synonym string, similarity double"
 
 
@@ -51,16 +56,53 @@ def nearest_words(vectors: DataFrame, n: int = 5, words_per_block: int = WORDS_P
     ``vectors`` holds ``word`` and ``vector`` (as from ``Word2VecModel.getVectors``).
     Ties are broken by the synonym ascending. Columns: word, rank, synonym, similarity.
     """
-    vocab = vectors.count()
-    blocks = max(1, math.ceil(vocab / words_per_block))
     arr = vector_to_array(F.col("vector"), "float64")
     norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x * x))
     unit = F.when(norm > 0, F.transform(arr, lambda x: x / norm)).otherwise(F.transform(arr, lambda x: x * 0.0))
-    words = vectors.select("word", unit.alias("unit"), F.pmod(F.xxhash64("word"), F.lit(blocks)).alias("block"))
-    spread = words.select("word", "unit", "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("partner"))
-    queries = spread.select("word", "unit", (F.col("block") * blocks + F.col("partner")).alias("pair"))
-    candidates = spread.select("word", "unit", (F.col("partner") * blocks + F.col("block")).alias("pair"))
+    words = vectors.select("word", unit.alias("unit"), (norm > 0).alias("directed")).checkpoint()
+    side = finer = WHOLE
+    fullest = words.count()
+    while fullest > words_per_block and finer > FINEST:
+        finer /= COARSER
+        held = words.where("directed").groupBy(_cell(finer)).count().agg(F.coalesce(F.max("count"), F.lit(0))).first()[0]
+        if held < fullest:  # equal vectors stay together on any grid
+            side, fullest = finer, held
 
+    waiting, found = words, []
+    while side < WHOLE:
+        lists = _nearest_in_cells(waiting, words.where("directed"), side, n, words_per_block).checkpoint()
+        complete = lists.where((F.col("rank") == n) & (F.col("similarity") > 1 - side**2 / 2 + 1e-9)).select("word")
+        found.append(lists.join(complete, "word", "left_semi"))
+        waiting = waiting.join(complete, "word", "left_anti").checkpoint()
+        side *= COARSER
+    found.append(_nearest_in_cells(waiting, words, WHOLE, n, words_per_block))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _cell(side: float) -> Column:
+    """The grid cell of a unit vector, as whole numbers."""
+    return F.array(*(F.floor((F.coalesce(F.get("unit", F.lit(k)), F.lit(0.0)) + 1) / side) for k in range(GRID_DIMENSIONS))).alias("cell")
+
+
+def _nearest_in_cells(waiting: DataFrame, words: DataFrame, side: float, n: int, words_per_block: int) -> DataFrame:
+    """The ``n`` best words for each waiting one among those in its cell and the cells around it."""
+    around = [(0,) * GRID_DIMENSIONS] if side == WHOLE else itertools.product((-1, 0, 1), repeat=GRID_DIMENSIONS)
+    moves = F.array(*(F.array(*map(F.lit, move)) for move in around))
+    asked = waiting.select("word", "unit", _cell(side), F.explode(moves).alias("move"))
+    asked = asked.select("word", "unit", F.zip_with("cell", "move", lambda x, y: x + y).alias("cell"))
+    held = words.select("word", "unit", _cell(side))
+
+    # Cells with more words than a block holds are cut into blocks on either side.
+    blocks = lambda rows: F.ceil(F.coalesce(F.col(rows), F.lit(1)) / words_per_block).cast("int")
+    sizes = held.groupBy("cell").agg(F.count("*").alias("held")).join(asked.groupBy("cell").agg(F.count("*").alias("asked")), "cell")
+    sizes = sizes.select("cell", blocks("held").alias("held_blocks"), blocks("asked").alias("asked_blocks")).checkpoint()
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("word"), F.col(f"{own}_blocks")).cast("int").alias(own)
+        copied = (F.col(name).alias(name) for name in ("word", "unit", "cell"))  # new columns, as both sides may come from one table
+        return rows.join(sizes, "cell").select(*copied, part, F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1)).alias(other))
+
+    keys = ["cell", "held", "asked"]
     # Defined here, using only numpy and pandas, so the function travels to
     # the Python workers by value.
     def block_nearest(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
@@ -84,9 +126,7 @@ def nearest_words(vectors: DataFrame, n: int = 5, words_per_block: int = WORDS_P
         ok = np.isfinite(vals)
         return pd.DataFrame({"word": qw[rows][ok], "synonym": cw[cols][ok], "similarity": vals[ok].astype("float64")})
 
-    partial = queries.groupBy("pair").cogroup(candidates.groupBy("pair")).applyInPandas(
-        lambda q, c: block_nearest(q.drop(columns=["pair"]), c.drop(columns=["pair"])), NEAREST_SCHEMA
-    )
+    partial = dealt(asked, "asked", "held").groupBy(*keys).cogroup(dealt(held, "held", "asked").groupBy(*keys)).applyInPandas(block_nearest, NEAREST_SCHEMA)
     w = Window.partitionBy("word").orderBy(F.col("similarity").desc(), F.col("synonym").asc())
     ranked = partial.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("word", "rank", "synonym", "similarity")

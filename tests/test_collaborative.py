@@ -1,7 +1,9 @@
 import math
+import shutil
 
 import numpy as np
 import pytest
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from starlens.operators import collaborative as cf
@@ -59,6 +61,19 @@ def test_top_lists_equal_brute_force(spark):
     assert {r.item_id for r in per_item} == set(items) and all(r.n == min(10, len(users)) for r in per_item)
 
 
+def test_long_ties_are_broken_by_id(spark, tmp_path):
+    model = plans.experiment_model(spark, data_dir(BASE))
+    model.save(f"{tmp_path}/model")
+    shutil.copytree(tmp_path / "model" / "metadata", tmp_path / "tied" / "metadata")
+    # Made-up factors: 90 items of which all but two score alike.
+    first = {"userFactors": {1: 1.0, 2: 2.0}, "itemFactors": {k: 2.0 if k in (70, 80) else 1.0 for k in range(90)}}
+    for name, values in first.items():
+        rows = [(k, [value] + [0.0] * (model.rank - 1)) for k, value in values.items()]
+        spark.createDataFrame(rows, "id int, features array<float>").write.parquet(f"{tmp_path}/tied/{name}")
+    lists = cf.top_items_per_user(ALSModel.load(f"{tmp_path}/tied"), 10)
+    assert {(r.user_id, r.rank, r.item_id) for r in lists.collect()} == {(u, k + 1, i) for u in (1, 2) for k, i in enumerate([70, 80, *range(8)])}
+
+
 def test_subsets_come_from_all_ratings(spark):
     base = data_dir(BASE)
     ids = {(r.id_column, r.rank): r.id for r in plans.distinct_id_subset(spark, base).collect()}
