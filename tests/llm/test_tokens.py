@@ -4,15 +4,17 @@ import itertools
 import math
 import os
 import pathlib
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starlens.llm.eliasfano import EliasFano
-from starlens.llm.scoring import score_texts
+from starlens.llm.scoring import SCORED_BYTES, Trie, score_texts, tokens
 from starlens.llm.tokenizing import encode_and_decode
 from tests.llm.texts import LOWER, documents, rows, same, spaced
 
@@ -88,3 +90,28 @@ def test_elias_fano_finds_all_and_nothing_else():
         asked = np.concatenate([values, rng.integers(0, bound, 2000).astype(np.uint64)])
         place = {int(v): k for k, v in enumerate(values)}
         assert EliasFano(values, bound).find(asked).tolist() == [place.get(int(v), -1) for v in asked]
+
+
+def test_scoring_needs_little_memory_beside_the_model():
+    rng = np.random.default_rng(1)
+    size = 1 << 19
+    hashes = np.unique(rng.integers(0, 1 << 63, 50_000))
+    words = pa.table({"word": hashes, "n": np.full(len(hashes), 99), "seen": np.full(len(hashes), 9.0)})
+    contexts = np.sort(rng.choice(hashes, size))
+
+    def parts():
+        for part in np.array_split(np.arange(len(hashes)), 16):
+            context = contexts[(contexts >= hashes[part[0]]) & (contexts <= hashes[part[-1]])]
+            yield pa.table({"context": context, "word": rng.choice(hashes, len(context)), "n": np.full(len(context), 2)})
+
+    def peak(work):
+        tracemalloc.start()
+        try:
+            return work(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    trie, used = peak(lambda: Trie(words, parts(), 1e7))
+    assert trie.pairs.size == size and used < 70 * size
+    texts = pa.array([" ".join(f"w{x}" for x in part) for part in rng.integers(0, 9999, (SCORED_BYTES // 6000, 1000))])
+    assert peak(lambda: trie.score(tokens(texts), np.full(1 << 20, 255, np.uint8)))[1] < 64 << 20
