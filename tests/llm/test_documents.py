@@ -8,7 +8,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from starlens.llm import simhash
+from starlens.llm import privacy, simhash
 from starlens.llm.extraction import extract_main_text, main_text
 from starlens.llm.privacy import find_personal_data, generalise
 from starlens.llm.quality import assess_quality, reject_low_quality
@@ -131,6 +131,21 @@ def test_disclosing_terms_with_capitals_of_all_alphabets(spark):
     assert spans[60] == [("term", 0, 6), ("term", 11, 15)]
 
 
+def test_common_words_are_ruled_out_before_all_texts_are_counted(spark, monkeypatch):
+    # The name and the address are made up for the test.
+    data = [(k, f"case {chr(97 + k) * 4} the gardener Quillby wrote from q@mail.example {chr(98 + k) * 5}") for k in range(6)]
+    data += [(k, f"the gardener wrote from case {k}") for k in range(100, 1100)]
+    counted, count = [], privacy.count_texts
+
+    def count_texts(texts, terms):
+        counted.append({r.term for r in terms.collect()})
+        return count(texts, terms)
+
+    monkeypatch.setattr(privacy, "count_texts", count_texts)
+    found = {r.term for r in privacy.disclosing_terms(documents(spark, data), privacy.DISCLOSURE, privacy.CONTEXTS).collect()}
+    assert {"gardener", "quillby"} <= counted[0] and "gardener" not in counted[-1] and found == counted[-1] == {"quillby"}
+
+
 def test_main_text_without_template(spark):
     page = lambda k: (f"<html><head><title>t</title></head><body class=has-sidebar><nav><a href=/>Home</a></nav><div id=top>Daily Stones</div><div class='text'><h2>Title {k}</h2>"
                       f"<p>First &amp; <b>bold</b>{k}<br>line<p>Second\n  {k}</div><div class=\"cookie-notice\">We use cookies {k}</div><form>Send {k}</form><script>var a='<p>x</p>'</script></body>")
