@@ -1,23 +1,20 @@
 """Collaborative filtering with alternating least squares (explicit ratings).
 
 Splitting, fitting, scoring and top-n lists all run as Spark jobs: MLlib's ALS
-shuffles factor blocks per iteration, and top-n lists come from its blocked
-recommendation routines, re-ranked here for a deterministic order.
+shuffles factor blocks per iteration, and top-n lists compare blocks of factors
+(``matches``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starlens.operators.matches import best_matches, by_length
+
 DEFAULT_SEED = 42
 TRAIN_SHARE = 0.8
-# Extra candidates fetched per list at first so that ties at the cut are broken by id,
-# not by the order MLlib's own top-n happened to keep them in.
-TIE_MARGIN = 10
 
 
 def split_ratings(ratings: DataFrame, weights: tuple[float, float] = (0.8, 0.2), seed: int = DEFAULT_SEED) -> DataFrame:
@@ -124,26 +121,11 @@ def self_join_mse(model: ALSModel, ratings: DataFrame) -> DataFrame:
     return totals.select(F.col("n_joined").cast("long").alias("n_joined"), (F.col("sse") / F.col("n_joined")).alias("mse"))
 
 
-def _whole_ties(fetch: Callable[[int], DataFrame], n: int) -> DataFrame:
-    """Lists long enough that none ends within a tie with its ``n``-th score.
-
-    They are stored in the checkpoint folder, so that all pairs are scored once for the check and the result.
-    """
-    m = n + TIE_MARGIN
-    while True:
-        lists, scores = fetch(m).checkpoint(), F.col("recommendations.rating")
-        if lists.where((F.size(scores) == m) & (F.get(scores, n - 1) == F.get(scores, m - 1))).isEmpty():
-            return lists
-        m *= 2
-
-
-def _ranked_lists(lists: DataFrame, owner_col: str, other_col: str, n: int) -> DataFrame:
-    flat = lists.select(owner_col, F.explode("recommendations").alias("r")).select(
-        owner_col, F.col(f"r.{other_col}").alias(other_col), F.col("r.rating").alias("score")
-    )
-    w = Window.partitionBy(owner_col).orderBy(F.col("score").desc(), F.col(other_col).asc())
-    ranked = flat.select(owner_col, F.row_number().over(w).cast("int").alias("rank"), other_col, "score")
-    return ranked.where(F.col("rank") <= n)
+def _ranked_lists(asking: DataFrame, offered: DataFrame, owner_col: str, other_col: str, n: int, owners: DataFrame | None) -> DataFrame:
+    if owners is not None:
+        asking = asking.join(owners.select(F.col(owner_col).alias("id")), "id", "left_semi")
+    lists = best_matches(asking, by_length(offered), n).select(F.col("id").alias(owner_col), F.posexplode("matches").alias("place", "match"))
+    return lists.select(owner_col, (F.col("place") + 1).alias("rank"), F.col("match.id").alias(other_col), "match.score")
 
 
 def top_items_per_user(model: ALSModel, n: int = 10, users: DataFrame | None = None) -> DataFrame:
@@ -151,8 +133,7 @@ def top_items_per_user(model: ALSModel, n: int = 10, users: DataFrame | None = N
 
     Columns: user_id, rank, item_id, score. Items a user already rated are not excluded.
     """
-    lists = _whole_ties(lambda m: model.recommendForAllUsers(m) if users is None else model.recommendForUserSubset(users, m), n)
-    return _ranked_lists(lists, "user_id", "item_id", n)
+    return _ranked_lists(model.userFactors, model.itemFactors, "user_id", "item_id", n, users)
 
 
 def top_users_per_item(model: ALSModel, n: int = 10, items: DataFrame | None = None) -> DataFrame:
@@ -160,8 +141,7 @@ def top_users_per_item(model: ALSModel, n: int = 10, items: DataFrame | None = N
 
     Columns: item_id, rank, user_id, score.
     """
-    lists = _whole_ties(lambda m: model.recommendForAllItems(m) if items is None else model.recommendForItemSubset(items, m), n)
-    return _ranked_lists(lists, "item_id", "user_id", n)
+    return _ranked_lists(model.itemFactors, model.userFactors, "item_id", "user_id", n, items)
 
 
 def smallest_ids(ratings: DataFrame, column: str, n: int = 3) -> DataFrame:

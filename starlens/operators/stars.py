@@ -14,10 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.functions.names import norm_name
-from starlens.operators.collaborative import TIE_MARGIN, als_estimator
+from starlens.operators.collaborative import als_estimator
+from starlens.operators.matches import best_matches, by_length
 from starlens.operators.recommend import rank_within
 from starlens.session import run_folder
 
+# Items fetched beyond a user's stars and first `n` ones, so that most lists don't end within a tie.
+TIE_MARGIN = 10
+
 
 def distinct_stars(records: DataFrame) -> DataFrame:
     """Each user and url once: user_name (normalised, never empty), url. `records` are valid messages owned by the starring user."""
@@ -47,14 +51,16 @@ def unstarred_items(model: ALSModel, stars: DataFrame, n: int) -> DataFrame:
     power = F.pow(F.lit(2), F.ceil(F.log2(F.count("*"))))
     waiting = stars.groupBy("user_id").agg((power + n + TIE_MARGIN).cast("int").alias("length"))
     found = [stars.select("user_id", "item_id", F.lit(0).cast("float").alias("score")).limit(0)]
+    blocks = by_length(model.itemFactors)
     while lengths := [row.length for row in waiting.select("length").distinct().collect()]:
-        lists = [model.recommendForUserSubset(waiting.where(F.col("length") == m), m).withColumn("length", F.lit(m)) for m in lengths]
+        users = lambda m: model.userFactors.join(waiting.where(F.col("length") == m).select(F.col("user_id").alias("id")), "id", "left_semi")
+        lists = [best_matches(users(m), blocks, m).select(F.col("id").alias("user_id"), "matches", F.lit(m).alias("length")) for m in lengths]
         path = f"{folder}/{len(found)}"
         reduce(DataFrame.unionAll, lists).write.parquet(path)
-        lists, full = spark.read.parquet(path), F.size("recommendations") == F.col("length")
+        lists, full = spark.read.parquet(path), F.size("matches") == F.col("length")
         # A full list may go on with items that tie with its last one, so only those above that are certain.
-        least = F.when(full, F.element_at("recommendations", -1)["rating"]).otherwise(F.lit(float("-inf")))
-        items = lists.select("user_id", least.alias("least"), F.explode("recommendations").alias("r")).select("user_id", "least", "r.item_id", F.col("r.rating").alias("score"))
+        least = F.when(full, F.element_at("matches", -1)["score"]).otherwise(F.lit(float("-inf")))
+        items = lists.select("user_id", least.alias("least"), F.explode("matches").alias("match")).select("user_id", "least", F.col("match.id").alias("item_id"), "match.score")
         items = items.join(stars, ["user_id", "item_id"], "left_anti")
         certain = items.where("score > least").groupBy("user_id").count().where(F.col("count") >= n)
         done = lists.where(~full).select("user_id").unionAll(certain.select("user_id")).distinct()
