@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starlens.llm.eliasfano import EliasFano
+from starlens.llm.packing import PairCoder, look_up, repeated_pairs
 from starlens.llm.scoring import SCORED_BYTES, Trie, score_texts, tokens
 from starlens.llm.tokenizing import encode_and_decode
 from tests.llm.texts import LOWER, documents, rows, same, spaced
@@ -115,3 +116,29 @@ def test_scoring_needs_little_memory_beside_the_model():
     assert trie.pairs.size == size and used < 70 * size
     texts = pa.array([" ".join(f"w{x}" for x in part) for part in rng.integers(0, 9999, (SCORED_BYTES // 6000, 1000))])
     assert peak(lambda: trie.score(tokens(texts), np.full(1 << 20, 255, np.uint8)))[1] < 64 << 20
+
+
+@pytest.mark.parametrize("numbered", [0, 7, 1000])
+def test_repeated_pairs_are_counted_whichever_words_have_numbers(spark, numbered):
+    texts = [text for _, text in rows(4, 30)]
+    hashes = [tokens(pa.array([text], pa.string()))[0].view(np.int64).tolist() for text in texts]
+    counts = Counter(pair for found in hashes for pair in itertools.pairwise(found))
+    vocabulary = np.unique(np.concatenate(hashes).astype(np.int64).view(np.uint64))[:numbered]
+    found = repeated_pairs(documents(spark, rows(4, 30)).select("text"), vocabulary)
+    same(found.select("context", "word", "n"), [(*pair, n) for pair, n in counts.items() if n > 1])
+
+
+def test_pairs_take_few_bytes_on_their_way():
+    numbers = np.random.default_rng(5).integers(0, 50_000, 600_000)
+    texts = pa.array([" ".join(f"w{x}" for x in part) for part in np.array_split(numbers, 100)])
+    found = tokens(texts)[0]
+    assert PairCoder(np.unique(found)).pack(texts).nbytes < 5 * len(found)
+
+
+def test_keys_are_looked_up_for_every_row_that_asks(spark):
+    rng = np.random.default_rng(6)
+    keys = np.unique(rng.integers(-(1 << 63), 1 << 63, 300))
+    table = {int(key): k / 2 for k, key in enumerate(keys[::2])}
+    asked = [(int(row) << 31, [int(key) for key in rng.choice(keys, row % 9)]) for row in range(50)]
+    found = look_up(spark.createDataFrame(asked, "id bigint, keys array<bigint>"), spark.createDataFrame(list(table.items()), "key bigint, more double"))
+    same(found, [(row, table[key]) for row, wanted in asked for key in wanted if key in table])
