@@ -141,4 +141,5 @@ def test_keys_are_looked_up_for_every_row_that_asks(spark):
     table = {int(key): k / 2 for k, key in enumerate(keys[::2])}
     asked = [(int(row) << 31, [int(key) for key in rng.choice(keys, row % 9)]) for row in range(50)]
     found = look_up(spark.createDataFrame(asked, "id bigint, keys array<bigint>"), spark.createDataFrame(list(table.items()), "key bigint, more double"))
-    same(found, [(row, table[key]) for row, wanted in asked for key in wanted if key in table])
+    wanted = {row: [table[key] for key in wanted if key in table] for row, wanted in asked}
+    same(found, [(row, sum(values)) for row, values in wanted.items() if values])
