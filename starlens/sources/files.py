@@ -42,3 +42,18 @@ def read_json_snapshot(spark: SparkSession, place: str, schema: str) -> DataFram
     """The snapshot that a place holds now."""
     return spark.read.schema(schema).json(current_version(spark, place))
 
+
+#: Stored bytes of small files that give a scan one more task, beyond one for each core.
+TASK_BYTES = 8 << 20
+
+
+def pack_small_files(table: DataFrame, task_bytes: int = TASK_BYTES) -> DataFrame:
+    """The rows of a file-backed ``table``, with many small files to a task.
+
+    Spark plans a scan as if opening a file cost as much as reading 4 MB, so
+    thousands of small files become thousands of tasks of a few rows each, and
+    as many files where the result is written. Here the stored size sets the
+    number of tasks. Nothing is shuffled, and large files keep their own tasks.
+    """
+    stored = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return table.coalesce(max(table.sparkSession.sparkContext.defaultParallelism, stored // task_bytes))

@@ -2,7 +2,7 @@ import json
 import os
 import re
 import tempfile
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
 import pytest
@@ -114,6 +114,24 @@ def test_archive_stream_keeps_every_row(spark):
     assert got == sorted((r["post_id"], bucket_of(r["arrived_at"]), r["text"]) for r in rows)
 
 
+def test_archive_of_small_buckets_is_read_by_few_tasks(spark):
+    folder = tempfile.mkdtemp(prefix="posts-")
+    start = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    # Made-up posts, one in each bucket, and some that are repeated, empty or lack a text or an id.
+    posts = [(n, start + timedelta(minutes=10 * n), f"post {n}") for n in range(300)]
+    posts += [(7, start, "again"), (7, start, "again"), (8, start, ""), (9, start, None), (None, start, "no id")]
+    spark.createDataFrame(posts, "post_id long, arrived_at timestamp, text string").write.parquet(f"{folder}/posts.parquet")
+    usual = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")
+    try:
+        archived = streams.stream_archive_posts(spark, folder)
+        assert archived.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+        got = sorted(map(repr, ((r.post_id, r.bucket, r.text) for r in archived.collect())))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", usual)
+    assert got == sorted(repr((n, bucket_of(at), text)) for n, at, text in posts)
+
+
 def test_keyword_relay_matches_brute_force(spark):
     folder = "odd"
     posts = pq.read_table(f"{data_dir(folder)}/posts.parquet").to_pylist()
