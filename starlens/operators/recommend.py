recommend_wide: number candidates once per label instead of sorting them for every user

Symptom: the wide suggestions spilled to disk, because each user was paired with up to 200 candidates per label and all pairs were sorted.
Evidence: over 12.5 million catalog writes and 200,000 requests (local[6], 3 GB), an event log showed 1,025 MB of spill, all of it in that last stage, which took 229 of 377 CPU seconds.
Fix: the candidates of a label get their positions once, and a user's rank is that position less the user's own rows before it, so the pairs are neither sorted nor shuffled.
Effect: at 1 GB of input CPU 379 -> 273 s, shuffle 0.25 -> 0.25 GB, spill 1.57 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 20 -> 9 s, peak JVM execution memory of a task 1009 -> 201 MB; at 6 GB of input CPU 1238 -> 917 s, shuffle 1.77 -> 1.83 GB, spill 13.79 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 61 -> 28 s, peak JVM execution memory of a task 1015 -> 405 MB; with hot keys, at 1 GB of input CPU 309 -> 296 s, shuffle 0.24 -> 0.25 GB, spill 1.16 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 1009 -> 201 MB.

@@ -101,6 +101,24 @@ def label_candidates(catalog: DataFrame, k: int, order_cols: list[Column]) -> Da
     return per_label.drop("_owner_rank", "_label_rank")
 
 
+def first_of_others(profile: DataFrame, cands: DataFrame, k: int, order_cols: list[Column]) -> DataFrame:
+    """The first ``k`` candidates of every profile label that the user does not own, numbered in ``rnk``.
+
+    The candidates of a label are numbered once for all users. A user's number
+    for a candidate is that position less the user's own rows before it, so the
+    pairs of users and candidates are never sorted or shuffled. Candidates
+    without an owner are offered to nobody.
+    """
+    in_label = Window.partitionBy("label").orderBy(*order_cols)
+    # With the key taken from the stored owner, both uses of the candidates need the same columns and share one shuffle.
+    offered = with_owner_key(cands).where(F.col("owner_key").isNotNull()).withColumn("_pos", F.row_number().over(in_label))
+    own = offered.groupBy("label", F.col("owner_key").alias("user_name")).agg(F.collect_list("_pos").alias("_own"))
+    wanted = profile.join(own, ["label", "user_name"], "left").withColumn("_own", F.coalesce("_own", F.array().cast("array<int>")))
+    near = (F.col("_pos") <= F.lit(k) + F.size("_own")) & (F.col("owner_key") != F.col("user_name"))
+    own_before = F.size(F.filter("_own", lambda own_pos: own_pos < F.col("_pos")))
+    return wanted.join(offered, "label").where(near).withColumn("rnk", F.col("_pos") - own_before).where(F.col("rnk") <= k)
+
+
 def recommend_per_label(
     catalog: DataFrame,
     users: DataFrame | None,
@@ -118,8 +136,7 @@ def recommend_per_label(
     cat = with_owner_key(catalog)
     profile = label_profile(own_rows(cat, users, cap))
     cands = label_candidates(cat, k, order_cols)
-    joined = profile.join(cands, "label").where(F.col("owner_key") != F.col("user_name"))
-    ranked = top_n(joined, ["user_name", "label"], order_cols, k, "rnk")
+    ranked = first_of_others(profile, cands, k, order_cols)
     return ranked.select("user_name", "label", "label_rank", "rnk", "url", "owner", "stars")
 
 

@@ -72,6 +72,31 @@ def test_pruned_candidates_equal_naive_join(spark):
     assert sorted(got) == sorted(naive)
 
 
+@pytest.mark.parametrize("order", ["stars", "url"])
+def test_first_rows_of_others_with_missing_values(spark, order):
+    import random
+
+    rnd = random.Random(3)
+    # Made-up rows: many of one owner, some without an owner, label or stars, one without a url.
+    owners = ["hot", " Hot"] * 20 + [None, "", " "] + [f"o{i}" for i in range(9)]
+    rows = [(f"u{i:03d}" if i else None, rnd.choice(owners), rnd.choice([None, *range(9)]), rnd.choice([None, 0, 0, 1])) for i in range(300)]
+    cat = spark.createDataFrame(rows, SCHEMA)
+    order_cols = rec.by_stars() if order == "stars" else rec.by_url()
+    keyed = rec.with_owner_key(cat)
+    for us in (users(spark, "hot", "o1", "o2"), None):
+        profile = rec.label_profile(rec.own_rows(keyed, us))
+        pairs = profile.join(rec.label_candidates(keyed, 4, order_cols), "label").where("owner_key != user_name")
+        want = rec.top_n(pairs, ["user_name", "label"], order_cols, 4, "rnk")
+        got = rec.recommend_per_label(cat, us, k=4, order=order)
+        assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_pairs_of_users_and_candidates_are_not_sorted(spark):
+    plan = plans.recommend_wide(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    above_join = plan[: plan.index("Join Inner")]
+    assert "Window" not in above_join and "Sort" not in above_join
+
+
 def test_suggestion_list_names_and_positions(spark):
     cat = spark.createDataFrame(CATALOG + [("https://h.example/o/r", "zed", 1, 2)], SCHEMA)
     out = rec.suggestion_list(rec.recommend_per_label(cat, users(spark, "ann")))
